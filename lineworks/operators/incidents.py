@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 
 from lineworks.functions import incidents as I
 
-OK = F.col("status") == "ok"
+
+
+def is_ok():
+    return F.col("status") == "ok"
+
 AGGRAVATED_ASSAULT = "AGGRAVATED ASSAULT"
 
 
 def incidents_by_offense(records: DataFrame, offenses=(AGGRAVATED_ASSAULT,)) -> DataFrame:
     """Rows whose offense field equals one of ``offenses``; headers never match."""
-    return records.where(OK & F.col("offense").isin(*offenses))
+    return records.where(is_ok() & F.col("offense").isin(*offenses))
 
 
 def incidents_within_radius(
@@ -66,17 +70,17 @@ def unusable_coordinates(records: DataFrame, offenses=(AGGRAVATED_ASSAULT,)) ->
 
 
 def offense_counts(records: DataFrame) -> DataFrame:
-    return records.where(OK).groupBy("offense").agg(F.count("*").alias("n"))
+    return records.where(is_ok()).groupBy("offense").agg(F.count("*").alias("n"))
 
 
 def offense_counts_by_month(records: DataFrame) -> DataFrame:
-    rows = records.where(OK & F.col("reported").isNotNull())
+    rows = records.where(is_ok() & F.col("reported").isNotNull())
     return rows.groupBy("offense", F.trunc("reported", "month").alias("month")).agg(F.count("*").alias("n"))
 
 
 def offense_hour_profile(records: DataFrame) -> DataFrame:
     """Incidents per offense and hour of day, with the hour's share of the offense."""
-    rows = records.where(OK & F.col("reported").isNotNull())
+    rows = records.where(is_ok() & F.col("reported").isNotNull())
     per_hour = rows.groupBy("offense", F.hour("reported").alias("hour")).agg(F.count("*").alias("n"))
     total = F.sum("n").over(Window.partitionBy("offense"))
     return per_hour.select(
@@ -85,7 +89,7 @@ def offense_hour_profile(records: DataFrame) -> DataFrame:
 
 
 def incident_grid_heatmap(records: DataFrame, cell: float = 500.0) -> DataFrame:
-    rows = records.where(OK & F.col("x").isNotNull() & F.col("y").isNotNull())
+    rows = records.where(is_ok() & F.col("x").isNotNull() & F.col("y").isNotNull())
     cx = F.floor(F.col("x") / cell).cast("bigint").alias("cell_x")
     cy = F.floor(F.col("y") / cell).cast("bigint").alias("cell_y")
     return rows.groupBy(cx, cy).agg(
@@ -96,7 +100,7 @@ def incident_grid_heatmap(records: DataFrame, cell: float = 500.0) -> DataFrame:
 
 def zone_offense_ranking(records: DataFrame, top: int = 3) -> DataFrame:
     """The ``top`` most frequent offenses per zone; the window runs on counts, not rows."""
-    counts = records.where(OK & F.col("zone").isNotNull()).groupBy("zone", "offense").agg(
+    counts = records.where(is_ok() & F.col("zone").isNotNull()).groupBy("zone", "offense").agg(
         F.count("*").alias("n")
     )
     w = Window.partitionBy("zone").orderBy(F.col("n").desc(), F.col("offense").asc())
@@ -105,7 +109,7 @@ def zone_offense_ranking(records: DataFrame, top: int = 3) -> DataFrame:
 
 
 def duplicate_reports(records: DataFrame) -> DataFrame:
-    rows = records.where(OK & F.col("ccr").isNotNull() & (F.col("ccr") != ""))
+    rows = records.where(is_ok() & F.col("ccr").isNotNull() & (F.col("ccr") != ""))
     agg = rows.groupBy("ccr").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("line").alias("n_versions"),
@@ -123,7 +127,7 @@ def offense_normal_form(offense) -> F.Column:
 
 def offense_spelling_variants(records: DataFrame) -> DataFrame:
     """Offense texts that differ from their group's most common spelling only by case or spacing."""
-    counts = records.where(OK).groupBy("offense").agg(F.count("*").alias("n_rows"))
+    counts = records.where(is_ok()).groupBy("offense").agg(F.count("*").alias("n_rows"))
     counts = counts.withColumn("norm", offense_normal_form(F.col("offense")))
     best = counts.groupBy("norm").agg(
         F.min(F.struct((-F.col("n_rows")).alias("neg"), F.col("offense").alias("o"))).alias("best")
@@ -138,7 +142,7 @@ def curated_incidents(records: DataFrame) -> DataFrame:
     """Current row per report number: latest ``ingested_at``, then greatest line."""
     from lineworks.operators.weather import latest_versions
 
-    rows = records.where(OK & F.col("ccr").isNotNull() & (F.col("ccr") != "")).select(
+    rows = records.where(is_ok() & F.col("ccr").isNotNull() & (F.col("ccr") != "")).select(
         "ccr", "x", "y", "reported", "offense", "lat", "lon", "ingested_at", "line"
     )
     latest = latest_versions(rows, ["ccr"], ["ingested_at", "line"])

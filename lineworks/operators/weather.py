@@ -14,24 +14,26 @@ from pyspark.sql import functions as F
 
 from lineworks.session import broadcast_if_small
 
-VALID = F.col("status") == "valid"
+
+def is_valid():
+    return F.col("status") == "valid"
 
 
 def valid_with_time(readings: DataFrame) -> DataFrame:
-    return readings.where(VALID & F.col("observed_at").isNotNull())
+    return readings.where(is_valid() & F.col("observed_at").isNotNull())
 
 
 def max_temperature_by_year(readings: DataFrame) -> DataFrame:
-    return readings.where(VALID).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
+    return readings.where(is_valid()).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
 
 
 def min_temperature_by_year(readings: DataFrame) -> DataFrame:
-    return readings.where(VALID).groupBy("year").agg(F.min("temperature").alias("min_temperature"))
+    return readings.where(is_valid()).groupBy("year").agg(F.min("temperature").alias("min_temperature"))
 
 
 def temperature_extremes_by_year(readings: DataFrame) -> DataFrame:
     """Highest and lowest valid reading per year from one scan."""
-    return readings.where(VALID).groupBy("year").agg(
+    return readings.where(is_valid()).groupBy("year").agg(
         F.max("temperature").alias("max_temperature"), F.min("temperature").alias("min_temperature")
     )
 
@@ -42,7 +44,7 @@ def yearly_extremes_with_status(readings: DataFrame) -> DataFrame:
     One aggregate answers both the yearly report and the malformed-line count,
     so a job that writes both reads its input once.
     """
-    t = F.when(VALID, F.col("temperature"))
+    t = F.when(is_valid(), F.col("temperature"))
     return readings.groupBy("year").agg(
         F.max(t).alias("max_temperature"),
         F.min(t).alias("min_temperature"),
@@ -59,7 +61,7 @@ def reading_status_by_year(readings: DataFrame) -> DataFrame:
 
 
 def station_temperature_extremes_by_year(readings: DataFrame) -> DataFrame:
-    return readings.where(VALID).groupBy("usaf", "wban", "year").agg(
+    return readings.where(is_valid()).groupBy("usaf", "wban", "year").agg(
         F.max("temperature").alias("max_temperature"),
         F.min("temperature").alias("min_temperature"),
         F.count("*").alias("n_valid"),
@@ -118,7 +120,7 @@ def orphan_station_readings(readings: DataFrame, stations: DataFrame) -> DataFra
     orphans = keyed.join(known, ["usaf", "wban"], "left_anti")
     return orphans.groupBy("usaf", "wban").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(VALID).alias("n_valid"),
+        F.count_if(is_valid()).alias("n_valid"),
         F.min("file_name").alias("first_file"),
     )
 
@@ -128,7 +130,7 @@ def place_temperature_extremes(
 ) -> DataFrame:
     """Yearly extremes over the stations whose name equals ``station_name``."""
     place = stations.where(F.col("station_name") == station_name).select("usaf", "wban").distinct()
-    chosen = readings.where(VALID).join(broadcast_if_small(place), ["usaf", "wban"], "left_semi")
+    chosen = readings.where(is_valid()).join(broadcast_if_small(place), ["usaf", "wban"], "left_semi")
     return temperature_extremes_by_year(chosen)
 
 
@@ -138,7 +140,7 @@ def yearly_extreme_stations(readings: DataFrame) -> DataFrame:
     The maxima are one row per year; joining them back keeps only readings at
     the maximum, so the station list per year is bounded by the station count.
     """
-    valid = readings.where(VALID)
+    valid = readings.where(is_valid())
     top = valid.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
     at_top = valid.join(top, ["year"]).where(F.col("temperature") == F.col("max_temperature"))
     return at_top.groupBy("year", "max_temperature").agg(
@@ -148,7 +150,7 @@ def yearly_extreme_stations(readings: DataFrame) -> DataFrame:
 
 def station_temperature_trend(readings: DataFrame, min_years: int = 10) -> DataFrame:
     """OLS slope of yearly mean temperature on year, per station with enough years."""
-    yearly = readings.where(VALID).groupBy("usaf", "wban", F.col("year").try_cast("int").alias("y")).agg(
+    yearly = readings.where(is_valid()).groupBy("usaf", "wban", F.col("year").try_cast("int").alias("y")).agg(
         F.avg(F.col("temperature").cast("double")).alias("mean_t")
     ).where(F.col("y").isNotNull())
     per_station = yearly.groupBy("usaf", "wban").agg(
