@@ -20,10 +20,13 @@ from lineworks.operators.weather import latest_versions
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a table: a folder with at least one visible entry."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(p):
+        return False
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(p))
 
 
 def merge_into(

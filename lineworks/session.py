@@ -43,8 +43,11 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     Large inputs already arrive as many file splits and are returned untouched,
     so no shuffle is added at scale. A small table stored as one row group would
     otherwise be tokenized by a single task; it is hash-partitioned on ``keys``
-    (deterministic, so a retried task sees the same rows).
+    (deterministic, so a retried task sees the same rows). Streams are left
+    as they are.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:

@@ -68,7 +68,7 @@ def write_single_text_file(spark: SparkSession, text_rows: DataFrame, path: str,
     sees either the old file or the complete new one.
     """
     staging = f"{path}._staging-{uuid.uuid4().hex}"
-    text_rows.coalesce(1).write.mode("errorifexists").option("lineSep", "").text(staging)
+    _without_final_lf(text_rows).coalesce(1).write.mode("errorifexists").text(staging)
     fs, target, jvm = _hadoop_fs(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
@@ -86,11 +86,19 @@ def write_single_text_file(spark: SparkSession, text_rows: DataFrame, path: str,
     fs.delete(staged, True)
 
 
+def _without_final_lf(text_rows: DataFrame, col: str | None = None) -> DataFrame:
+    """Drop one final LF of a text column; the text writer ends every row with one."""
+    col = col or text_rows.columns[0]
+    value = F.col(col)
+    trimmed = F.when(value.endswith("\n"), F.expr(f"substring(`{col}`, 1, length(`{col}`) - 1)")).otherwise(value)
+    others = [c for c in text_rows.columns if c != col]
+    return text_rows.select(*others, trimmed.alias("value"))
+
+
 def write_kml_shards(documents: DataFrame, path: str) -> None:
     """One ``.kml`` document per shard, under ``path/shard=<n>/``; fails if ``path`` exists."""
-    documents.select("shard", F.col("kml").alias("value")).write.mode("errorifexists").option(
-        "lineSep", ""
-    ).partitionBy("shard").text(path)
+    docs = _without_final_lf(documents.select("shard", "kml"), "kml")
+    docs.repartition("shard").write.mode("errorifexists").partitionBy("shard").text(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
