@@ -160,3 +160,18 @@ def merge_weather_batch(batch_lines: DataFrame, target: str) -> None:
         *READING_KEYS, "temperature", "quality", "status", "ingested_at", "line"
     )
     merge_into(rows, target, READING_KEYS, ["ingested_at", "line"], reading_partition, "obs_month")
+
+
+def missing_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from lineworks.operators.gapfill import fill_missing_temperatures
+
+    return fill_missing_temperatures(_readings(spark, data_dir))
+
+
+def temperature_forecast(spark: SparkSession, data_dir: str, last_train_year: int = 2005) -> DataFrame:
+    """Held-out next-day maxima: actual, predicted by the model, and today's value."""
+    from lineworks.operators.forecast import daily_features, train_forecast
+
+    features = daily_features(_readings(spark, data_dir), read_table(spark, data_dir, "stations"))
+    _, predicted = train_forecast(features, last_train_year)
+    return predicted
