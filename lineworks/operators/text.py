@@ -148,7 +148,7 @@ def text_profile(lines: DataFrame) -> DataFrame:
 
 
 def line_count(lines: DataFrame) -> DataFrame:
-    return lines.agg(F.count("*").alias("n"))
+    return lines.agg(F.count("*").cast("bigint").alias("n"))
 
 
 def word_token_total(lines: DataFrame) -> DataFrame:

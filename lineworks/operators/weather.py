@@ -19,6 +19,23 @@ def is_valid():
     return F.col("status") == "valid"
 
 
+def valid_readings(
+    readings: DataFrame, missing: int = 9999, qualities: str = "01459"
+) -> DataFrame:
+    """Readings whose temperature parsed, is not ``missing`` and whose quality is in ``qualities``.
+
+    With the defaults this equals ``status == 'valid'``; other parameters
+    re-decide validity from the parsed temperature and quality code.
+    """
+    ok = (
+        (F.length("line") >= 93)
+        & F.col("temperature").isNotNull()
+        & (F.col("temperature") != missing)
+        & F.col("quality").isin(*list(qualities))
+    )
+    return readings.where(ok)
+
+
 def valid_with_time(readings: DataFrame) -> DataFrame:
     return readings.where(is_valid() & F.col("observed_at").isNotNull())
 

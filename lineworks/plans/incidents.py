@@ -59,6 +59,18 @@ def offense_pair_count_job(spark: SparkSession, data_dir: str, output: str | Non
     return result
 
 
+def run_offense_pair_count(spark: SparkSession, data_dir: str, output: str) -> dict:
+    """Write ``label<TAB>n`` and return the number of blank and short lines skipped, from one scan."""
+    records = _records(spark, data_dir)
+    both = records.agg(
+        F.count_if((F.col("status") == "ok") & F.col("offense").isin("RAPE", "ROBBERY")).alias("n"),
+        F.count_if(F.col("status").isin("blank", "short")).alias("skipped"),
+    ).checkpoint()
+    result = both.where(F.col("n") > 0).select(F.lit("RapesPlusRobberies").alias("key"), "n")
+    write_key_value_text(result, output)
+    return {"skipped": int(both.first()["skipped"])}
+
+
 def skipped_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blank and short lines that the counting jobs skip: ``(status, n)``."""
     records = _records(spark, data_dir)

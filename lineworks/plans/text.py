@@ -95,6 +95,21 @@ def text_report_job(
     return text_report(_lines(spark, data_dir), pairs_output, counts_output)
 
 
+def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of lines, blank ones included (one row, zero for no input)."""
+    return T.line_count(_lines(spark, data_dir))
+
+
+def nonword_token_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of word tokens, empty ones included."""
+    return T.word_token_total(_lines(spark, data_dir))
+
+
+def distinct_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct word tokens, the empty string counting as a value."""
+    return T.distinct_word_count(_lines(spark, data_dir))
+
+
 def word_pairs_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     pairs = T.word_pairs(_lines(spark, data_dir))
     if output is not None:

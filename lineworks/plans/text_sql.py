@@ -155,3 +155,9 @@ SELECT path, n_lines, has_bom, n_cr_lines,
        n_blank
 FROM f
 """
+
+LINE_COUNT_SQL = CLEAN_LINES + "SELECT count(*) AS n FROM clean"
+
+NONWORD_TOKEN_TOTAL_SQL = CLEAN_LINES + "SELECT CAST(coalesce(sum(len(toks)), 0) AS BIGINT) AS n FROM wt"
+
+DISTINCT_TOKEN_COUNT_SQL = CLEAN_LINES + "SELECT count(DISTINCT word) AS n FROM (SELECT unnest(toks) AS word FROM wt)"

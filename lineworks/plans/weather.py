@@ -50,6 +50,20 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_yearly_extreme(spark: SparkSession, data_dir: str, output: str, which: str = "max") -> dict:
+    """Write one yearly extreme as ``year<TAB>value`` text; return the malformed count.
+
+    Extremes and the malformed count come from one aggregate, checkpointed
+    (one row per year) before the write and the count read it.
+    """
+    per_year = W.yearly_extremes_with_status(_readings(spark, data_dir)).checkpoint()
+    column = f"{which}_temperature"
+    years = per_year.where(F.col("year").isNotNull() & F.col(column).isNotNull())
+    write_key_value_text(years, output, key="year", value=column)
+    malformed = per_year.agg(F.coalesce(F.sum("n_malformed"), F.lit(0))).first()[0]
+    return {"malformed": int(malformed)}
+
+
 def max_temperature_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     result = W.max_temperature_by_year(_readings(spark, data_dir))
     if output is not None:

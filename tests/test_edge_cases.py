@@ -182,3 +182,12 @@ def test_empty_inputs(spark):
     assert T.word_total(lines).count() == 0
     assert T.substring_word_split(lines).count() == 0
     assert tuple(T.text_profile(lines).collect()[0]) == (0, 0, 0)
+
+
+def test_valid_readings_parameters(spark):
+    lines = [weather_line("1950", "+0022", "1"), weather_line("1950", "+0500", "2"), weather_line("1950", "+9999", "1")]
+    raw = spark.createDataFrame([("f", l, TS) for l in lines], "file_name string, line string, ingested_at timestamp_ntz")
+    readings = parse_weather_lines(raw)
+    assert W.valid_readings(readings).count() == 1
+    assert W.valid_readings(readings, qualities="12").count() == 2
+    assert W.valid_readings(readings, missing=22).count() == 1

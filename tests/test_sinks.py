@@ -94,3 +94,19 @@ def test_search_index_lookup(spark, sf001, out_dir):
     want = sorted(tuple(r) for r in index.where(F.col("word") == "the").collect())
     got = sorted(tuple(r) for r in text_jobs.lookup_word(spark, target, "THE").select(*index.columns).collect())
     assert got == want and want
+
+
+def test_yearly_maximum_text_and_malformed_count(spark, sf001, out_dir):
+    target = os.path.join(out_dir, "max_only")
+    info = weather_jobs.run_yearly_extreme(spark, sf001, target, "max")
+    got = dict(l.split("\t") for l in read_lines(target))
+    want = {r.year: str(r.max_temperature) for r in weather_jobs.max_temperature_job(spark, sf001).collect()}
+    assert got == want and info["malformed"] > 0
+
+
+def test_offense_pair_count_text_and_skipped(spark, sf001, out_dir):
+    target = os.path.join(out_dir, "pair")
+    info = incident_jobs.run_offense_pair_count(spark, sf001, target)
+    n = incident_jobs.offense_pair_count_job(spark, sf001).collect()[0].n
+    assert read_lines(target) == [f"RapesPlusRobberies\t{n}"]
+    assert info["skipped"] == sum(r.n for r in incident_jobs.skipped_line_count(spark, sf001).collect())

@@ -17,6 +17,9 @@ CASES = [
     ("rr_split_job", jobs.rr_split_job, sql.RR_SPLIT_SQL),
     ("text_report_job", jobs.text_report_job, sql.TEXT_REPORT_SQL),
     ("word_pairs_job", jobs.word_pairs_job, sql.WORD_PAIRS_SQL),
+    ("line_count", jobs.line_count, sql.LINE_COUNT_SQL),
+    ("nonword_token_total", jobs.nonword_token_total, sql.NONWORD_TOKEN_TOTAL_SQL),
+    ("distinct_token_count", jobs.distinct_token_count, sql.DISTINCT_TOKEN_COUNT_SQL),
     ("word_pair_sums_job", jobs.word_pair_sums_job, sql.WORD_PAIR_SUMS_SQL),
     ("line_search_job", jobs.line_search_job, sql.LINE_SEARCH_THE_SQL),
     ("word_frequency_by_file", jobs.word_frequency_by_file, sql.WORD_FREQUENCY_BY_FILE_SQL),
