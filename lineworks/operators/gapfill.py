@@ -51,9 +51,13 @@ def fill_missing_temperatures(readings: DataFrame) -> DataFrame:
         "n", F.first(vt_t, ignorenulls=True).over(after)
     )
 
-    days = both.groupBy(*STATION, "day").agg(
-        F.max(vt_t).alias("day_last"), F.min(vt_t).alias("day_first")
+    in_day_all = Window.partitionBy(*STATION, "day")
+    both = both.withColumn("day_last", F.max(vt_t).over(in_day_all)).withColumn(
+        "day_first", F.min(vt_t).over(in_day_all)
     )
+    # One row per station and day; grouping by the windows' partition key reuses
+    # their partitioning, and only this small table is shuffled by station.
+    days = both.groupBy(*STATION, "day").agg(F.first("day_last").alias("day_last"), F.first("day_first").alias("day_first"))
     across = Window.partitionBy(*STATION).orderBy("day")
     days = days.withColumn(
         "prev_day", F.last("day_last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
