@@ -64,7 +64,22 @@ def fold_term(term: Column | str) -> Column:
     return F.lower(F.translate(term, "İ", "i"))
 
 
+UPPER_ASCII = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+LOWER_ASCII = "abcdefghijklmnopqrstuvwxyz"
+
+
+def ascii_lower(text: Column | str) -> Column:
+    """Map A-Z to a-z and nothing else.
+
+    Word tokens are ASCII, so folding a whole line this way before tokenizing
+    gives the same tokens as folding each token afterwards, without a lambda
+    per token; Unicode lower-casing of the line would not (the Kelvin sign
+    would turn into a word character).
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.translate(text, UPPER_ASCII, LOWER_ASCII)
+
+
 def fold_word(word: Column | str) -> Column:
     """Lower-case an ASCII word token."""
-    word = F.col(word) if isinstance(word, str) else word
-    return F.lower(word)
+    return ascii_lower(word)

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import (
     WORD_CHARS,
+    ascii_lower,
     fold_term,
-    fold_word,
     whitespace_tokens,
     word_tokens,
 )
@@ -162,8 +162,8 @@ def distinct_word_count(lines: DataFrame) -> DataFrame:
 
 def case_folded_word_frequency(lines: DataFrame) -> DataFrame:
     """Occurrences of each lower-cased word token, empty tokens left out."""
-    words = lines.select(F.explode(word_tokens("line", keep_empty=False)).alias("w"))
-    return words.groupBy(fold_word("w").alias("word")).agg(F.count("*").alias("n"))
+    words = lines.select(F.explode(word_tokens(ascii_lower("line"), keep_empty=False)).alias("word"))
+    return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
 # ---------------------------------------------------------------- halves of files
@@ -240,7 +240,7 @@ def search_lines(lines: DataFrame, term: str) -> DataFrame:
 
 def line_word_set(lines: DataFrame, *keep: str) -> DataFrame:
     """Distinct lower-cased non-empty word tokens of each line, one row each."""
-    folded = F.array_distinct(F.transform(word_tokens("line", keep_empty=False), fold_word))
+    folded = F.array_distinct(word_tokens(ascii_lower("line"), keep_empty=False))
     return lines.select(*keep, F.explode(folded).alias("word"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from lineworks.functions.text import clean_line, fold_term, whitespace_tokens, word_tokens
+from lineworks.functions.text import ascii_lower, clean_line, fold_term, whitespace_tokens, word_tokens
 from lineworks.streaming.common import landing_stream, run, upsert_absolute
 
 TEXT_LINES_SCHEMA = StructType([
@@ -40,7 +40,7 @@ def search_alert_stream(lines: DataFrame, watch=("sorrow", "error", "ferry")) ->
     """(term, line_id, path, line_no, ingested_at) for arriving lines holding a watched word."""
     watch = list(watch)
     clean = lines.select("line_id", "path", "line_no", "ingested_at", clean_line("line", "line_no").alias("line"))
-    folded = F.transform(word_tokens("line", keep_empty=False), lambda w: F.lower(w))
+    folded = word_tokens(ascii_lower("line"), keep_empty=False)
     terms = F.array(*[F.struct(F.lit(t).alias("term"), fold_term(F.lit(t)).alias("folded")) for t in watch])
     hits = F.filter(terms, lambda t: F.array_contains(folded, t["folded"]))
     return clean.select("line_id", "path", "line_no", "ingested_at", F.explode(hits).alias("t")).select(
