@@ -169,7 +169,7 @@ def case_folded_word_frequency(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- halves of files
 
 
-def first_half_thresholds(lines: DataFrame, block: int = 4096) -> DataFrame:
+def first_half_thresholds(lines: DataFrame, block: int = 65536) -> DataFrame:
     """Per path, the line_no of its ``ceil(L/2)``-th line in line_no order.
 
     Works without a window over a whole file: line counts per block of line

@@ -110,3 +110,14 @@ def test_offense_pair_count_text_and_skipped(spark, sf001, out_dir):
     n = incident_jobs.offense_pair_count_job(spark, sf001).collect()[0].n
     assert read_lines(target) == [f"RapesPlusRobberies\t{n}"]
     assert info["skipped"] == sum(r.n for r in incident_jobs.skipped_line_count(spark, sf001).collect())
+
+
+def test_parse_tables_and_quarantines(spark, odd_dir, out_dir):
+    typed, bad = os.path.join(out_dir, "readings"), os.path.join(out_dir, "weather_quarantine")
+    parsed = weather_jobs.weather_readings_parse(spark, odd_dir, output=typed, quarantine=bad)
+    assert spark.read.parquet(typed).count() == parsed.count()
+    assert spark.read.parquet(bad).count() == parsed.where(F.col("status") == "malformed").count() > 0
+    typed, bad = os.path.join(out_dir, "incidents"), os.path.join(out_dir, "incident_quarantine")
+    records = incident_jobs.incident_records_parse(spark, odd_dir, output=typed, quarantine=bad)
+    assert spark.read.parquet(typed).count() == records.count()
+    assert spark.read.parquet(bad).count() == records.where(F.col("status").isin("blank", "short")).count() > 0
