@@ -3,6 +3,7 @@ sketches within their stated bounds, the sample's size and reproducibility,
 gap-filling against a direct interpolation, k-means fixed points and the
 forecast's held-out accuracy."""
 
+import datetime
 import math
 
 import numpy as np
@@ -122,3 +123,50 @@ def test_forecast_beats_persistence_on_held_out_years(spark):
     rmse = np.sqrt(((pred.predicted_next_max - pred.actual_next_max) ** 2).mean())
     naive = np.sqrt(((pred.persistence_next_max - pred.actual_next_max) ** 2).mean())
     assert rmse < naive
+
+
+def brute_force_components(points, link_m=50.0, mpu=0.3048):
+    parent = list(range(len(points)))
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+
+    for i, (x1, y1) in enumerate(points):
+        for j in range(i + 1, len(points)):
+            x2, y2 = points[j]
+            if math.sqrt((x1 - x2) * (x1 - x2) + (y1 - y2) * (y1 - y2)) * mpu <= link_m:
+                parent[find(i)] = find(j)
+    groups = {}
+    for i, p in enumerate(points):
+        groups.setdefault(find(i), []).append(p)
+    out = {}
+    for members in groups.values():
+        first = min(members)
+        for p in members:
+            out[p] = (first, len(members))
+    return out
+
+
+def test_dense_clusters_match_brute_force(spark):
+    from lineworks.operators.spatial import incident_hotspot_clusters
+
+    rng = np.random.default_rng(5)
+    # Made-up dense blobs a little more and a little less than the link apart, plus scatter.
+    blobs = [(1000.0, 1000.0), (1000.0 + 168.0, 1000.0), (1400.0, 1000.0), (1400.0 + 160.0, 1030.0)]
+    pts = []
+    for cx, cy in blobs:
+        pts += [(round(cx + rng.normal(0, 8), 3), round(cy + rng.normal(0, 8), 3)) for _ in range(150)]
+    pts += [(round(float(x), 3), round(float(y), 3)) for x, y in rng.uniform(800, 1800, size=(200, 2))]
+    pts = sorted(set(pts))
+    lines = ["\t".join([f"{x}", f"{y}", "c", "1990-01-01T00:00", "AGGRAVATED ASSAULT", "s", "z", "0", "0"]) for x, y in pts]
+    raw = spark.createDataFrame([("f", l, datetime.datetime(2010, 1, 1)) for l in lines],
+                                "source_file string, line string, ingested_at timestamp_ntz")
+    records = parse_incident_lines(raw)
+    want = brute_force_components(pts)
+    for limit in (4, 1024):
+        got = {(r.x, r.y): ((r.cluster_x, r.cluster_y), r.cluster_size)
+               for r in incident_hotspot_clusters(records, exact_limit=limit).collect()}
+        assert got == want
