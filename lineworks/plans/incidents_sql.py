@@ -172,3 +172,18 @@ walk AS (
 comp AS (SELECT x, y, min((rx, ry)) AS first, count(*) AS size FROM walk GROUP BY x, y)
 SELECT x, y, first[1] AS cluster_x, first[2] AS cluster_y, size AS cluster_size FROM comp
 """
+
+SKIPPED_INCIDENT_LINES_SQL = PARSED_INCIDENTS + """
+SELECT status, count(*) AS n FROM p WHERE status IN ('blank', 'short') GROUP BY status
+"""
+
+UNUSABLE_ASSAULT_COORDINATES_SQL = PARSED_INCIDENTS + """
+SELECT source_file, line, ingested_at FROM ok
+WHERE offense = 'AGGRAVATED ASSAULT' AND (x IS NULL OR y IS NULL)
+"""
+
+ASSAULT_KML_MISSING_FIELDS_SQL = PARSED_INCIDENTS + f"""
+SELECT source_file, line, ingested_at FROM ok
+WHERE offense = 'AGGRAVATED ASSAULT' AND x IS NOT NULL AND y IS NOT NULL AND {DISTANCE} < 200
+  AND (lat IS NULL OR lon IS NULL)
+"""

@@ -143,3 +143,5 @@ SELECT usaf, wban, observed_at, report_type,
 FROM r WHERE status <> 'malformed' AND observed_at IS NOT NULL
 GROUP BY usaf, wban, observed_at, report_type
 """
+
+READING_STATUS_COUNTS_SQL = PARSED_READINGS + "SELECT status, count(*) AS n_rows FROM r GROUP BY status"

@@ -25,6 +25,9 @@ CASES = [
     ("landmark_incident_counts", jobs.landmark_incident_counts, sql.LANDMARK_INCIDENT_COUNTS_SQL),
     ("nearest_landmark", jobs.nearest_landmark, sql.NEAREST_LANDMARK_SQL),
     ("incident_reports_upsert", jobs.incident_reports_upsert, sql.INCIDENT_REPORTS_UPSERT_SQL),
+    ("skipped_incident_lines", jobs.skipped_line_count, sql.SKIPPED_INCIDENT_LINES_SQL),
+    ("unusable_assault_coordinates", jobs.unusable_assault_coordinates, sql.UNUSABLE_ASSAULT_COORDINATES_SQL),
+    ("assault_kml_missing_fields", jobs.assault_kml_missing_fields, sql.ASSAULT_KML_MISSING_FIELDS_SQL),
     ("incident_hotspot_clusters", jobs.incident_hotspot_clusters, sql.INCIDENT_HOTSPOT_CLUSTERS_SQL),
 ]
 

@@ -26,6 +26,7 @@ CASES = [
     ("station_temperature_trend", jobs.station_temperature_trend, sql.STATION_TEMPERATURE_TREND_SQL),
     ("late_readings_report", jobs.late_readings_report, sql.LATE_READINGS_REPORT_SQL),
     ("weather_readings_upsert", jobs.weather_readings_upsert, sql.WEATHER_READINGS_UPSERT_SQL),
+    ("reading_status_counts", jobs.reading_status_counts, sql.READING_STATUS_COUNTS_SQL),
 ]
 
 
