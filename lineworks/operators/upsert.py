@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lineworks.operators.weather import latest_versions
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a table: a folder with at least one visible entry."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -45,7 +45,7 @@ def merge_into(
     """
     spark = batch.sparkSession
     incoming = batch.withColumn(partition_name, partition())
-    if _exists(spark, target):
+    if table_exists(spark, target):
         touched = incoming.select(partition_name).distinct()
         current = spark.read.parquet(target).join(F.broadcast(touched), partition_name, "left_semi")
         combined = current.unionByName(incoming.select(*current.columns))

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from lineworks.functions import incidents as I
 from lineworks.operators.incidents import incidents_by_offense, incidents_within_radius
 from lineworks.operators.kml import kml_documents, kml_placemarks
-from lineworks.operators.upsert import _exists
+from lineworks.operators.upsert import table_exists
 from lineworks.sinks.text import write_single_text_file
 from lineworks.sources.incidents import parse_incident_lines
 from lineworks.streaming.common import landing_stream, run, upsert_absolute
@@ -53,7 +53,7 @@ def alert_batch(target: str):
             F.first("ccr").alias("ccr"),
             F.first("distance_m").alias("distance_m"),
         )
-        if _exists(spark, target):
+        if table_exists(spark, target):
             seen = spark.read.parquet(target).where(F.col("batch") < batch_id).select("line")
             hits = hits.join(seen, "line", "left_anti")
         hits.select("line", "ccr", "distance_m", "ingested_at", F.lit(batch_id).alias("batch")).write.mode(
