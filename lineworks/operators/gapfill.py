@@ -30,45 +30,51 @@ def fill_missing_temperatures(readings: DataFrame) -> DataFrame:
     Columns: file_name, usaf, wban, observed_at, status, temperature (as read),
     estimate, prev_observed_at, next_observed_at.
     """
-    timed = readings.where(F.col("observed_at").isNotNull() & F.col("usaf").isNotNull() & F.col("wban").isNotNull())
-    points = timed.where(F.col("status") == "valid").groupBy(*STATION, "observed_at").agg(
-        F.avg(F.col("temperature").cast("double")).alias("vt")
-    )
-    targets = timed.where(F.col("status").isin("missing", "rejected")).select(
-        "file_name", *STATION, "observed_at", "status", "temperature"
+    rows = readings.where(
+        F.col("observed_at").isNotNull() & F.col("usaf").isNotNull() & F.col("wban").isNotNull()
+        & F.col("status").isin("valid", "missing", "rejected")
+    ).select(
+        "file_name", *STATION, "observed_at", "status", "temperature",
+        F.to_date("observed_at").alias("day"), _seconds(F.col("observed_at")).alias("t"),
     )
-    both = points.select(
-        F.lit(None).cast("string").alias("file_name"), *STATION, "observed_at",
-        F.lit(None).cast("string").alias("status"), F.lit(None).cast("int").alias("temperature"), "vt",
-    ).unionByName(targets.withColumn("vt", F.lit(None).cast("double")))
-    both = both.withColumn("day", F.to_date("observed_at")).withColumn("t", _seconds(F.col("observed_at")))
-
+    valid_t = F.when(F.col("status") == "valid", F.col("temperature").cast("double"))
+    # All windows share the (station, day) partitioning and the order by time,
+    # so one shuffle and one sort serve them all; the minute's valid mean is a
+    # range frame over the rows with the same time.
     in_day = Window.partitionBy(*STATION, "day").orderBy("t")
-    before = in_day.rangeBetween(Window.unboundedPreceding, 0)
-    after = in_day.rangeBetween(0, Window.unboundedFollowing)
-    vt_t = F.when(F.col("vt").isNotNull(), F.struct(F.col("t").alias("t"), F.col("vt").alias("v"), F.col("observed_at").alias("at")))
-    both = both.withColumn("p", F.last(vt_t, ignorenulls=True).over(before)).withColumn(
-        "n", F.first(vt_t, ignorenulls=True).over(after)
+    rows = rows.withColumn("vm", F.avg(valid_t).over(in_day.rangeBetween(0, 0)))
+    point = F.when(
+        F.col("vm").isNotNull(),
+        F.struct(F.col("t").alias("t"), F.col("vm").alias("v"), F.col("observed_at").alias("at")),
     )
-
-    in_day_all = Window.partitionBy(*STATION, "day")
-    both = both.withColumn("day_last", F.max(vt_t).over(in_day_all)).withColumn(
-        "day_first", F.min(vt_t).over(in_day_all)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Frames that grow from the start are updated row by row; the next valid
+    # minute is found on the reversed order for the same reason.
+    backwards = Window.partitionBy(*STATION, "day").orderBy(F.col("t").desc())
+    rows = (
+        rows.withColumn("p", F.last(point, ignorenulls=True).over(in_day.rangeBetween(Window.unboundedPreceding, 0)))
+        .withColumn("n", F.last(point, ignorenulls=True).over(backwards.rangeBetween(Window.unboundedPreceding, 0)))
+        .withColumn("day_last", F.max(point).over(whole_day))
+        .withColumn("day_first", F.min(point).over(whole_day))
+    )
+    # One row per station and day, then a window over days per station: bounded
+    # by the calendar, however many rows a station delivers.
+    days = rows.groupBy(*STATION, "day").agg(
+        F.max("day_last").alias("day_last"), F.min("day_first").alias("day_first")
     )
-    # One row per station and day; grouping by the windows' partition key reuses
-    # their partitioning, and only this small table is shuffled by station.
-    days = both.groupBy(*STATION, "day").agg(F.first("day_last").alias("day_last"), F.first("day_first").alias("day_first"))
     across = Window.partitionBy(*STATION).orderBy("day")
     days = days.withColumn(
         "prev_day", F.last("day_last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1))
     ).withColumn(
-        "next_day", F.first("day_first", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing))
+        "next_day", F.last("day_first", ignorenulls=True).over(
+            Window.partitionBy(*STATION).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        )
     ).select(*STATION, "day", "prev_day", "next_day")
 
-    rows = both.where(F.col("status").isNotNull()).join(days, [*STATION, "day"])
-    p = F.coalesce(F.col("p"), F.col("prev_day"))
-    n = F.coalesce(F.col("n"), F.col("next_day"))
-    rows = rows.withColumn("pp", p).withColumn("nn", n)
+    targets = rows.where(F.col("status") != "valid").join(days, [*STATION, "day"])
+    targets = targets.withColumn("pp", F.coalesce(F.col("p"), F.col("prev_day"))).withColumn(
+        "nn", F.coalesce(F.col("n"), F.col("next_day"))
+    )
     span = F.col("nn.t") - F.col("pp.t")
     line = F.col("pp.v") + (F.col("nn.v") - F.col("pp.v")) * (F.col("t") - F.col("pp.t")) / span
     estimate = (
@@ -76,7 +82,7 @@ def fill_missing_temperatures(readings: DataFrame) -> DataFrame:
         .when(F.col("pp").isNotNull(), F.col("pp.v"))
         .when(F.col("nn").isNotNull(), F.col("nn.v"))
     )
-    return rows.select(
+    return targets.select(
         "file_name", *STATION, "observed_at", "status", "temperature",
         estimate.alias("estimate"),
         F.col("pp.at").alias("prev_observed_at"), F.col("nn.at").alias("next_observed_at"),
