@@ -20,9 +20,19 @@ def is_ok():
 AGGRAVATED_ASSAULT = "AGGRAVATED ASSAULT"
 
 
-def incidents_by_offense(records: DataFrame, offenses=(AGGRAVATED_ASSAULT,)) -> DataFrame:
-    """Rows whose offense field equals one of ``offenses``; headers never match."""
-    return records.where(is_ok() & F.col("offense").isin(*offenses))
+def incidents_by_offense(records: DataFrame, offenses=(AGGRAVATED_ASSAULT,), strict: bool = False) -> DataFrame:
+    """Rows whose offense field equals one of ``offenses``; headers never match.
+
+    Blank and short lines have no offense field: they are skipped, or with
+    ``strict`` the job fails on the first one.
+    """
+    keep = is_ok() & F.col("offense").isin(*offenses)
+    if strict:
+        keep = F.when(
+            F.col("status").isin("blank", "short"),
+            F.raise_error(F.concat(F.lit("incident line without an offense field: "), F.col("line"))),
+        ).otherwise(keep)
+    return records.where(keep)
 
 
 def incidents_within_radius(
@@ -31,6 +41,7 @@ def incidents_within_radius(
     cy: float = I.CENTRE_Y,
     radius_m: float = 200.0,
     metres_per_unit: float = I.METRES_PER_FOOT,
+    strict: bool = False,
 ) -> DataFrame:
     """Rows strictly inside the planar circle, with ``distance_m``.
 
@@ -42,6 +53,14 @@ def incidents_within_radius(
     pad = radius_m / metres_per_unit * 1.000001 + 1e-6
     box = F.col("x").between(cx - pad, cx + pad) & F.col("y").between(cy - pad, cy + pad)
     d = I.distance_m("x", "y", cx, cy, metres_per_unit)
+    if strict:
+        # One CASE keeps the order of the tests: a row without usable
+        # coordinates fails the job instead of being skipped.
+        check = F.when(
+            F.col("x").isNull() | F.col("y").isNull(),
+            F.raise_error(F.concat(F.lit("incident without usable coordinates: "), F.col("line"))),
+        ).otherwise(d < radius_m)
+        return records.where(check).withColumn("distance_m", d)
     inside = records.where(F.col("x").isNotNull() & F.col("y").isNotNull() & box)
     return inside.withColumn("distance_m", d).where(F.col("distance_m") < radius_m)
 

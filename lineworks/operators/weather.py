@@ -20,12 +20,13 @@ def is_valid():
 
 
 def valid_readings(
-    readings: DataFrame, missing: int = 9999, qualities: str = "01459"
+    readings: DataFrame, missing: int = 9999, qualities: str = "01459", strict: bool = False
 ) -> DataFrame:
     """Readings whose temperature parsed, is not ``missing`` and whose quality is in ``qualities``.
 
     With the defaults this equals ``status == 'valid'``; other parameters
-    re-decide validity from the parsed temperature and quality code.
+    re-decide validity from the parsed temperature and quality code. Malformed
+    lines are skipped, or with ``strict`` the job fails on the first one.
     """
     ok = (
         (F.length("line") >= 93)
@@ -33,6 +34,11 @@ def valid_readings(
         & (F.col("temperature") != missing)
         & F.col("quality").isin(*list(qualities))
     )
+    if strict:
+        ok = F.when(
+            (F.length("line") < 93) | F.col("temperature").isNull(),
+            F.raise_error(F.concat(F.lit("malformed observation line: "), F.col("line"))),
+        ).otherwise(ok)
     return readings.where(ok)
 
 

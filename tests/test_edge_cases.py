@@ -191,3 +191,20 @@ def test_valid_readings_parameters(spark):
     assert W.valid_readings(readings).count() == 1
     assert W.valid_readings(readings, qualities="12").count() == 2
     assert W.valid_readings(readings, missing=22).count() == 1
+
+
+def test_strict_modes_fail_on_unusable_rows(spark):
+    lines = [weather_line("1950", "+0022", "1"), weather_line("1950", "+00A2", "1")]
+    raw = spark.createDataFrame([("f", l, TS) for l in lines], "file_name string, line string, ingested_at timestamp_ntz")
+    readings = parse_weather_lines(raw)
+    assert W.valid_readings(readings).count() == 1
+    with pytest.raises(Exception, match="malformed observation line"):
+        W.valid_readings(readings, strict=True).collect()
+    records = incident_records(spark, INCIDENTS)
+    assert I.incidents_by_offense(records, ("ROBBERY",)).count() == 1
+    with pytest.raises(Exception, match="without an offense field"):
+        I.incidents_by_offense(records, ("ROBBERY",), strict=True).collect()
+    assaults = I.incidents_by_offense(incident_records(spark, INCIDENTS[:3] + [incident("bad", "1", "AGGRAVATED ASSAULT", "0", "0")]))
+    assert I.incidents_within_radius(assaults).count() == 2
+    with pytest.raises(Exception, match="without usable coordinates"):
+        I.incidents_within_radius(assaults, strict=True).collect()
