@@ -25,7 +25,8 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every file under ``path`` as ``(line_id, path, line_no, line)``.
 
     Spark's text reader ends lines at LF, CR or CRLF, keeps blank lines and
-    strips a leading byte order mark. Line numbers are rebuilt without holding a
+    strips a leading byte order mark; invalid UTF-8 bytes become U+FFFD, as a
+    decoding line reader delivers them. Line numbers are rebuilt without holding a
     file in one task: lines of one file split are contiguous and in order within
     their partition, so a line's number is the count of lines in earlier splits
     of its file plus its offset inside its own split.
@@ -34,7 +35,7 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("row_id"),
-        F.col("value").alias("line"),
+        F.make_valid_utf8(F.col("value")).alias("line"),
     )
     # row_id is partition index and row position; file splits are planned the same
     # way on every evaluation, so both uses below see the same ids.

@@ -48,11 +48,28 @@ def test_folder_reader_numbers_lines(spark, out_dir):
     with open(os.path.join(folder, "a.txt"), "wb") as f:
         f.write("﻿first\r\nsecond\r\n\r\nfourth".encode("utf-8"))
     with open(os.path.join(folder, "b.txt"), "wb") as f:
-        f.write(b"one\n\nthree\n")
+        f.write(b"one\n\nth\xffree\n")
     rows = read_text_folder(spark, folder).collect()
     got = sorted((os.path.basename(r.path), r.line_no, r.line) for r in rows)
     assert got == [
         ("a.txt", 1, "first"), ("a.txt", 2, "second"), ("a.txt", 3, ""), ("a.txt", 4, "fourth"),
-        ("b.txt", 1, "one"), ("b.txt", 2, ""), ("b.txt", 3, "three"),
+        ("b.txt", 1, "one"), ("b.txt", 2, ""), ("b.txt", 3, "th\ufffdree"),
     ]
     assert len({r.line_id for r in rows}) == len(rows)
+
+
+def test_folder_reader_numbers_lines_across_splits(spark, out_dir):
+    folder = os.path.join(out_dir, "big")
+    os.makedirs(folder)
+    # A made-up file long enough to be cut into many splits.
+    expected = [f"line {i} " + "x" * (i % 37) for i in range(1, 401)]
+    with open(os.path.join(folder, "long.txt"), "w", encoding="utf-8") as f:
+        f.write("\n".join(expected) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = read_text_folder(spark, folder)
+        got = sorted((r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(expected, start=1))
