@@ -115,7 +115,7 @@ def kml_document_sharded(
     selected = K.selected_incidents(_records(spark, data_dir), radius_m=radius_m)
     docs = K.kml_documents(K.kml_placemarks(selected), shards=shards)
     if output is not None:
-        write_kml_shards(docs, output)
+        write_kml_shards(spark, docs, output)
     return docs
 
 

@@ -95,10 +95,23 @@ def _without_final_lf(text_rows: DataFrame, col: str | None = None) -> DataFrame
     return text_rows.select(*others, trimmed.alias("value"))
 
 
-def write_kml_shards(documents: DataFrame, path: str) -> None:
-    """One ``.kml`` document per shard, under ``path/shard=<n>/``; fails if ``path`` exists."""
+def write_kml_shards(spark: SparkSession, documents: DataFrame, path: str) -> None:
+    """One ``.kml`` document per shard, as ``path/shard=<n>/<part>.kml``; fails if ``path`` exists.
+
+    Executors write the shards in parallel with the text writer; the part
+    files are then given the ``.kml`` extension by renames on the file system
+    (one metadata operation per shard, no data through the driver).
+    """
     docs = _without_final_lf(documents.select("shard", "kml"), "kml")
     docs.repartition("shard").write.mode("errorifexists").partitionBy("shard").text(path)
+    fs, root, jvm = _hadoop_fs(spark, path)
+    for shard_dir in fs.listStatus(root):
+        if not shard_dir.isDirectory():
+            continue
+        for part in fs.listStatus(shard_dir.getPath()):
+            name = part.getPath().getName()
+            if name.startswith("part-") and name.endswith(".txt"):
+                fs.rename(part.getPath(), jvm.org.apache.hadoop.fs.Path(shard_dir.getPath(), name[:-4] + ".kml"))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:

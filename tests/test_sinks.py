@@ -75,7 +75,7 @@ def test_sharded_kml_covers_every_row(spark, sf001, out_dir):
     docs = incident_jobs.kml_document_sharded(spark, sf001, shards=4, output=target).collect()
     total = sum(d.kml.count("<Placemark>") for d in docs)
     assert total == incident_jobs.kml_document_sharded(spark, sf001, shards=1).collect()[0].kml.count("<Placemark>")
-    files = glob.glob(os.path.join(target, "shard=*", "part-*"))
+    files = glob.glob(os.path.join(target, "shard=*", "part-*.kml"))
     assert len(files) == len(docs)
     for p in files:
         with open(p, encoding="utf-8") as f:
@@ -121,3 +121,16 @@ def test_parse_tables_and_quarantines(spark, odd_dir, out_dir):
     records = incident_jobs.incident_records_parse(spark, odd_dir, output=typed, quarantine=bad)
     assert spark.read.parquet(typed).count() == records.count()
     assert spark.read.parquet(bad).count() == records.where(F.col("status").isin("blank", "short")).count() > 0
+
+
+def test_count_jobs_write_key_value_lines(spark, sf001, out_dir):
+    total = os.path.join(out_dir, "total")
+    n = text_jobs.word_total_job(spark, sf001, output=total).collect()[0].n
+    assert read_lines(total) == [f"count\t{n}"]
+    split = os.path.join(out_dir, "split")
+    rows = {r.key: r.n for r in text_jobs.rr_split_job(spark, sf001, output=split).collect()}
+    assert read_lines(split) == [f"RR\t{rows['RR']}", f"notRR\t{rows['notRR']}"]
+    pairs = os.path.join(out_dir, "sums")
+    sums = text_jobs.word_pair_sums_job(spark, sf001, output=pairs)
+    lines = read_lines(pairs)
+    assert len(lines) == sums.count() and all(l.startswith("(") and l.endswith(")") for l in lines)
