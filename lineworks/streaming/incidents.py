@@ -59,10 +59,6 @@ def alert_batch(target: str):
         hits.select("line", "ccr", "distance_m", "ingested_at", F.lit(batch_id).alias("batch")).write.mode(
             "overwrite"
         ).option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target)
-        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target + "/_SUCCESS")
-        fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(marker):
-            fs.create(marker).close()
 
     return step
 
