@@ -48,3 +48,34 @@ def test_search_alerts_resume_without_repeats(spark, out_dir):
     ST.start_search_alerts(spark, landing, ckpt, target).awaitTermination()
     got = sorted((r.term, r.line_id) for r in spark.read.parquet(target).collect())
     assert got == [("error", 3), ("ferry", 1), ("ferry", 3), ("sorrow", 3)]
+
+
+def weather_row(year, temp, q="1"):
+    return "0" * 15 + year + "0" * 68 + temp + q
+
+
+def test_batch_steps_survive_replays(spark, out_dir):
+    from lineworks.streaming.incidents import alert_batch
+    from lineworks.streaming.weather import extremes_batch
+
+    wschema = "file_name string, line string, ingested_at timestamp_ntz"
+    b0 = spark.createDataFrame([("f", weather_row("1990", "+0100"), T0), ("f", "short", T0)], wschema)
+    b1 = spark.createDataFrame([("f", weather_row("1990", "-0050"), T0), ("f", weather_row("1991", "+0007"), T0)], wschema)
+    target, quarantine = os.path.join(out_dir, "extremes"), os.path.join(out_dir, "quarantine")
+    step = extremes_batch(target, quarantine)
+    for batch, batch_id in ((b0, 0), (b1, 1), (b1, 1), (b0, 0)):
+        step(batch, batch_id)
+    got = sorted((r.year, r.max_temperature, r.min_temperature) for r in spark.read.parquet(target).collect())
+    assert got == [("1990", 100, -50), ("1991", 7, 7)]
+    assert spark.read.parquet(quarantine).count() == 1
+
+    near = "\t".join(["1354326.897", "411447.7828", "c1", "1990-01-01T00:00", "AGGRAVATED ASSAULT", "s", "z", "40.4", "-79.9"])
+    later = datetime.datetime(2010, 1, 2)
+    a0 = spark.createDataFrame([("f", near, later), ("f", near, T0)], INCIDENT_SCHEMA)
+    a1 = spark.createDataFrame([("f", near, later)], INCIDENT_SCHEMA)
+    alerts = os.path.join(out_dir, "alerts")
+    step = alert_batch(alerts)
+    for batch, batch_id in ((a0, 0), (a1, 1), (a1, 1)):
+        step(batch, batch_id)
+    rows = spark.read.parquet(alerts).collect()
+    assert [(r.ccr, r.ingested_at) for r in rows] == [("c1", T0)]
