@@ -45,6 +45,8 @@ def merge_into(
     """
     spark = batch.sparkSession
     incoming = batch.withColumn(partition_name, partition())
+    if incoming.isEmpty():
+        return
     if table_exists(spark, target):
         touched = incoming.select(partition_name).distinct()
         current = spark.read.parquet(target).join(F.broadcast(touched), partition_name, "left_semi")
