@@ -208,3 +208,12 @@ def test_strict_modes_fail_on_unusable_rows(spark):
     assert I.incidents_within_radius(assaults).count() == 2
     with pytest.raises(Exception, match="without usable coordinates"):
         I.incidents_within_radius(assaults, strict=True).collect()
+
+
+def test_sketches_on_empty_input(spark):
+    from lineworks.operators import approx as A
+
+    lines = text_df(spark, []).limit(0)
+    assert A.approx_distinct_words(lines).collect()[0][0] == 0.0
+    assert A.approx_top_words(lines).count() == 0
+    assert A.line_sample(lines).count() == 0
