@@ -230,25 +230,25 @@ def warm_spells(readings: DataFrame, threshold: int = 300, min_days: int = 3) ->
 def record_setting_readings(readings: DataFrame) -> DataFrame:
     """Readings that beat every strictly earlier valid reading of their station.
 
-    Readings are first reduced to one row per station and minute: the highest
-    value and the set of distinct values at that minute. The running maximum is
-    then built in two levels: per day, a window over at most 1,440 minutes;
-    across days, a window over one row per station and day. No window ever holds
-    a station's full history of rows, however many a station delivers.
+    Readings are first reduced to one row per station and minute holding the
+    set of distinct values at that minute. The running maximum is then built
+    in two levels: per day, a window over at most 1,440 minutes; across days, a
+    window over one row per station and day. No window ever holds a station's
+    full history of rows, however many a station delivers. Both levels read the
+    same per-minute aggregate with the same columns, so Spark computes its
+    shuffle once and reuses it instead of parsing the lines twice.
     """
     valid = valid_with_time(readings)
-    minutes = valid.groupBy("usaf", "wban", "observed_at").agg(
-        F.max("temperature").alias("tmax"), F.collect_set("temperature").alias("temps")
-    ).withColumn("day", F.to_date("observed_at"))
+    minutes = valid.groupBy("usaf", "wban", "observed_at").agg(F.collect_set("temperature").alias("temps"))
+    minutes = minutes.withColumn("day", F.to_date("observed_at")).withColumn("tmax", F.array_max("temps"))
     within = Window.partitionBy("usaf", "wban", "day").orderBy("observed_at").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    minutes = minutes.withColumn("earlier_today", F.max("tmax").over(within))
-    # Grouping by the window's own partition key needs no further shuffle.
+    timed = minutes.withColumn("earlier_today", F.max("tmax").over(within))
     days = minutes.groupBy("usaf", "wban", "day").agg(F.max("tmax").alias("day_max"))
     across = Window.partitionBy("usaf", "wban").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("before_day", F.max("day_max").over(across)).select("usaf", "wban", "day", "before_day")
-    prior = minutes.join(days, ["usaf", "wban", "day"]).select(
+    prior = timed.join(days, ["usaf", "wban", "day"]).select(
         "usaf", "wban", "observed_at", "temps",
         F.greatest("before_day", "earlier_today").alias("previous_record"),
     ).where(F.col("previous_record").isNotNull())
