@@ -217,3 +217,11 @@ def test_sketches_on_empty_input(spark):
     assert A.approx_distinct_words(lines).collect()[0][0] == 0.0
     assert A.approx_top_words(lines).count() == 0
     assert A.line_sample(lines).count() == 0
+
+
+def test_search_terms_are_not_patterns(spark):
+    lines = text_df(spark, ["a.b a+b (x)", "ab x"])
+    assert T.search_lines(lines, "a.b").count() == 0
+    assert T.search_lines(lines, ".*").count() == 0
+    assert T.search_lines(lines, "(x)").count() == 0
+    assert sorted(r.line_id for r in T.search_lines(lines, "X").collect()) == [1, 2]
