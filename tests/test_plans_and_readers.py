@@ -73,3 +73,28 @@ def test_folder_reader_numbers_lines_across_splits(spark, out_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == list(enumerate(expected, start=1))
+
+
+def test_folder_reader_round_trips_the_corpus(spark, out_dir):
+    from pathlib import Path
+
+    from lineworks.sources.tables import read_table
+    from lineworks.sources.text import corpus_lines
+
+    data = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    raw = read_table(spark, data, "text_lines")
+    by_path = {}
+    for r in raw.orderBy("path", "line_no").collect():
+        by_path.setdefault(r.path, []).append(r.line)
+    folder = os.path.join(out_dir, "corpus")
+    os.makedirs(folder)
+    for i, (path, lines) in enumerate(sorted(by_path.items())):
+        with open(os.path.join(folder, f"f{i:03d}.txt"), "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    want = {}
+    for r in corpus_lines(raw).orderBy("path", "line_no").collect():
+        want.setdefault(r.path, []).append(r.line)
+    got = {}
+    for r in read_text_folder(spark, folder).orderBy("path", "line_no").collect():
+        got.setdefault(os.path.basename(r.path), []).append(r.line)
+    assert [got[f"f{i:03d}.txt"] for i in range(len(want))] == [want[p] for p in sorted(want)]
