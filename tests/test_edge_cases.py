@@ -225,3 +225,13 @@ def test_search_terms_are_not_patterns(spark):
     assert T.search_lines(lines, ".*").count() == 0
     assert T.search_lines(lines, "(x)").count() == 0
     assert sorted(r.line_id for r in T.search_lines(lines, "X").collect()) == [1, 2]
+
+
+def test_shards_spread_one_hot_location(spark):
+    # Made-up: many different reports at one identical location.
+    lines = ["\t".join(["1354326.897", "411447.7828", f"c{i}", "1990-01-01T00:00", "AGGRAVATED ASSAULT", "s", "z",
+                        "40.4410", "-79.9570"]) for i in range(200)]
+    records = incident_records(spark, lines)
+    docs = K.kml_documents(K.kml_placemarks(K.selected_incidents(records)), shards=4).collect()
+    assert len(docs) > 1
+    assert sum(d.kml.count("<Placemark>") for d in docs) == 200
