@@ -37,22 +37,26 @@ def incident_records_parse(
 
 
 def incidents_by_offense(spark: SparkSession, data_dir: str, offenses=(I.AGGRAVATED_ASSAULT,)) -> DataFrame:
+    """Incident lines whose offense field equals one of offenses exactly."""
     return I.incidents_by_offense(_records(spark, data_dir), offenses).select(
         "source_file", "line", "ingested_at", "offense"
     )
 
 
 def incidents_within_radius(spark: SparkSession, data_dir: str, radius_m: float = 200.0) -> DataFrame:
+    """Incidents strictly inside the planar circle around the centre, with distance in metres."""
     return I.incidents_within_radius(_records(spark, data_dir), radius_m=radius_m).select(
         "source_file", "line", "ingested_at", "x", "y", "distance_m"
     )
 
 
 def incident_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longitude,latitude,altitude text of every full, non-header incident line."""
     return I.incident_coordinates(_records(spark, data_dir))
 
 
 def offense_pair_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Combined number of RAPE and ROBBERY incidents; with output, label<TAB>n text."""
     result = I.offense_count(_records(spark, data_dir))
     if output is not None:
         write_key_value_text(result, output)
@@ -78,6 +82,7 @@ def skipped_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assault_near_point_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Number of AGGRAVATED ASSAULT incidents within 200 m of the centre; with output, label<TAB>n."""
     result = I.offense_count_within_radius(_records(spark, data_dir))
     if output is not None:
         write_key_value_text(result, output)
@@ -90,6 +95,7 @@ def unusable_assault_coordinates(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def kml_placemarks(spark: SparkSession, data_dir: str, name: str = "crime", description: str = "crime") -> DataFrame:
+    """KML placemark blocks of the AGGRAVATED ASSAULT incidents within 200 m of the centre."""
     selected = K.selected_incidents(_records(spark, data_dir))
     return K.kml_placemarks(selected, name, description).select("placemark")
 
@@ -112,6 +118,7 @@ def assault_kml_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def kml_document_sharded(
     spark: SparkSession, data_dir: str, shards: int = 8, radius_m: float = 2000.0, output: str | None = None
 ) -> DataFrame:
+    """Complete KML documents, one per non-empty shard; with output, one .kml file per shard."""
     selected = K.selected_incidents(_records(spark, data_dir), radius_m=radius_m)
     docs = K.kml_documents(K.kml_placemarks(selected), shards=shards)
     if output is not None:
@@ -120,46 +127,57 @@ def kml_document_sharded(
 
 
 def offense_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows per exact offense text."""
     return I.offense_counts(_records(spark, data_dir))
 
 
 def offense_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows per offense and month of report time."""
     return I.offense_counts_by_month(_records(spark, data_dir))
 
 
 def offense_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows per offense and hour of day, with each hour's share."""
     return I.offense_hour_profile(_records(spark, data_dir))
 
 
 def incident_grid_heatmap(spark: SparkSession, data_dir: str, cell: float = 500.0) -> DataFrame:
+    """Incident counts on a square grid of cell feet, with the assault count per cell."""
     return I.incident_grid_heatmap(_records(spark, data_dir), cell)
 
 
 def zone_offense_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most frequent offenses of each police zone."""
     return I.zone_offense_ranking(_records(spark, data_dir))
 
 
 def duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report numbers delivered more than once, with copies, versions and arrival range."""
     return I.duplicate_reports(_records(spark, data_dir))
 
 
 def offense_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offense texts differing from their group's most common spelling only by case or spacing."""
     return I.offense_spelling_variants(_records(spark, data_dir))
 
 
 def landmark_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landmark, incidents within its own radius, in total and for AGGRAVATED ASSAULT."""
     return S.landmark_incident_counts(_records(spark, data_dir), read_table(spark, data_dir, "landmarks"))
 
 
 def nearest_landmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each located incident with its nearest landmark and the distance in metres."""
     return S.nearest_landmark(_records(spark, data_dir), read_table(spark, data_dir, "landmarks"))
 
 
 def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single-linkage clusters of distinct assault locations linked within 50 metres."""
     return S.incident_hotspot_clusters(_records(spark, data_dir))
 
 
 def incident_kmeans_hotspots(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+    """k centres of incident locations per offense by Lloyd's algorithm."""
     return S.incident_kmeans_hotspots(_records(spark, data_dir), k=k)
 
 

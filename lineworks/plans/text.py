@@ -23,14 +23,17 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per whitespace token occurrence: (line_id, pos, word)."""
     return T.whitespace_token_rows(_lines(spark, data_dir))
 
 
 def nonword_tokens(spark: SparkSession, data_dir: str, keep_empty: bool = True) -> DataFrame:
+    """One row per word token, the empty leading token included unless keep_empty is false: (line_id, pos, word)."""
     return T.word_token_rows(_lines(spark, data_dir), keep_empty)
 
 
 def tokens_containing(spark: SparkSession, data_dir: str, needle: str = "rr") -> DataFrame:
+    """Whitespace token occurrences containing needle as a literal, case-sensitive substring."""
     return T.tokens_containing(T.whitespace_token_rows(_lines(spark, data_dir)), needle)
 
 
@@ -43,6 +46,7 @@ def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def word_total_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Number of whitespace tokens under key 'count'; with output, 'count<TAB>n' text."""
     total = T.word_total(_lines(spark, data_dir))
     if output is not None:
         write_key_value_text(total, output)
@@ -50,6 +54,7 @@ def word_total_job(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def rr_word_count_job(spark: SparkSession, data_dir: str, needle: str = "rr", output: str | None = None) -> DataFrame:
+    """Token occurrences containing needle under key 'count'; with output, 'count<TAB>n' text."""
     n = T.substring_word_count(_lines(spark, data_dir), needle)
     if output is not None:
         write_key_value_text(n, output)
@@ -57,6 +62,7 @@ def rr_word_count_job(spark: SparkSession, data_dir: str, needle: str = "rr", ou
 
 
 def rr_split_job(spark: SparkSession, data_dir: str, needle: str = "rr", output: str | None = None) -> DataFrame:
+    """Token occurrences with and without needle as RR and notRR; with output, sorted key<TAB>n text."""
     split = T.substring_word_split(_lines(spark, data_dir), needle)
     if output is not None:
         write_key_value_text(split, output)
@@ -92,6 +98,7 @@ def text_report(lines: DataFrame, pairs_output: str | None = None, counts_output
 def text_report_job(
     spark: SparkSession, data_dir: str, pairs_output: str | None = None, counts_output: str | None = None
 ) -> DataFrame:
+    """Lines, word tokens and distinct word tokens; with outputs, also the (word,1) and (word,n) files."""
     return text_report(_lines(spark, data_dir), pairs_output, counts_output)
 
 
@@ -111,6 +118,7 @@ def distinct_token_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_pairs_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every word token paired with 1; with output, (word,1) text lines."""
     pairs = T.word_pairs(_lines(spark, data_dir))
     if output is not None:
         write_pair_text(pairs, output)
@@ -118,6 +126,7 @@ def word_pairs_job(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def word_pair_sums_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Occurrences of each word token, the empty token included; with output, (word,n) text lines."""
     sums = T.word_pair_sums(_lines(spark, data_dir))
     if output is not None:
         write_pair_text(sums, output)
@@ -125,30 +134,37 @@ def word_pair_sums_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def line_search_job(spark: SparkSession, data_dir: str, term: str = "the") -> DataFrame:
+    """Lines holding term as a whole word token, ignoring case; an empty term is an error."""
     return T.search_lines(_lines(spark, data_dir), term)
 
 
 def word_frequency_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each whitespace token in each file."""
     return T.word_frequency_by_file(_lines(spark, data_dir))
 
 
 def word_frequency_by_half(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word token in the first and second half of every file."""
     return T.word_frequency_by_half(_lines(spark, data_dir))
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k most frequent whitespace tokens, ranked by count then by word bytes."""
     return T.top_words(_lines(spark, data_dir), k)
 
 
 def case_folded_word_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each lower-cased word token, empty tokens left out."""
     return T.case_folded_word_frequency(_lines(spark, data_dir))
 
 
 def term_search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every distinct requested term, the lines holding it as a whole word, ignoring case."""
     return T.term_search_batch(_lines(spark, data_dir), read_table(spark, data_dir, "search_terms"))
 
 
 def term_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every search request, the number of lines holding its term; null for an empty term."""
     return T.term_hit_counts(_lines(spark, data_dir), read_table(spark, data_dir, "search_terms"))
 
 
@@ -177,24 +193,30 @@ def lookup_word(spark: SparkSession, index_path: str, word: str, buckets: int =
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty line texts occurring more than once, with occurrences and number of files."""
     return T.repeated_lines(_lines(spark, data_dir))
 
 
 def file_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: lines, whitespace tokens, distinct tokens, characters and longest line."""
     return T.file_text_profile(_lines(spark, data_dir))
 
 
 def text_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: byte order mark, CR line ends, line-ending kind and blank lines, on the stored lines."""
     return T.text_file_validation(read_table(spark, data_dir, "text_lines"))
 
 
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct word tokens from a HyperLogLog++ sketch."""
     return A.approx_distinct_words(_lines(spark, data_dir))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent whitespace tokens with estimated counts from a bounded frequent-items sketch."""
     return A.approx_top_words(_lines(spark, data_dir))
 
 
 def line_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible Bernoulli sample of clean lines, about fraction of them."""
     return A.line_sample(_lines(spark, data_dir), fraction, seed)

@@ -45,6 +45,7 @@ def reading_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation lines with a present, passing temperature, plus year, temperature and quality."""
     return _readings(spark, data_dir).where(F.col("status") == "valid").select(
         "file_name", "line", "ingested_at", "year", "temperature", "quality"
     )
@@ -65,6 +66,7 @@ def run_yearly_extreme(spark: SparkSession, data_dir: str, output: str, which: s
 
 
 def max_temperature_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Highest valid temperature per year; with output, year<TAB>value text ordered by year."""
     result = W.max_temperature_by_year(_readings(spark, data_dir))
     if output is not None:
         write_key_value_text(result, output, key="year", value="max_temperature")
@@ -72,6 +74,7 @@ def max_temperature_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def min_temperature_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Lowest valid temperature per year; with output, year<TAB>value text ordered by year."""
     result = W.min_temperature_by_year(_readings(spark, data_dir))
     if output is not None:
         write_key_value_text(result, output, key="year", value="min_temperature")
@@ -79,6 +82,7 @@ def min_temperature_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def temperature_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest valid temperature per year from one scan."""
     return W.temperature_extremes_by_year(_readings(spark, data_dir))
 
 
@@ -97,60 +101,73 @@ def run_temperature_extremes(spark: SparkSession, data_dir: str, max_output: str
 
 
 def approx_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile of valid temperatures per year."""
     valid = _readings(spark, data_dir).where(F.col("status") == "valid")
     out = A.approx_quantiles_by(valid, "year", "temperature", (0.1, 0.5, 0.9))
     return out.select("year", *[F.col(c).cast("int").alias(c) for c in ("p10", "p50", "p90")])
 
 
 def station_temperature_extremes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest, lowest and number of valid readings per station and year."""
     return W.station_temperature_extremes_by_year(_readings(spark, data_dir))
 
 
 def place_temperature_extremes(
     spark: SparkSession, data_dir: str, station_name: str = "GREYHAVEN REGIONAL FIELD"
 ) -> DataFrame:
+    """Yearly extremes over the stations whose name equals station_name."""
     return W.place_temperature_extremes(
         _readings(spark, data_dir), read_table(spark, data_dir, "stations"), station_name
     )
 
 
 def monthly_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly count, minimum, maximum and mean of valid temperatures per station."""
     return W.monthly_station_temperature(_readings(spark, data_dir))
 
 
 def reading_status_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observation rows per year and parse status."""
     return W.reading_status_by_year(_readings(spark, data_dir))
 
 
 def daily_temperature_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily highest, lowest and range of valid temperatures per station."""
     return W.daily_station_temperature(_readings(spark, data_dir))
 
 
 def record_setting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that beat every strictly earlier valid reading of their station."""
     return W.record_setting_readings(_readings(spark, data_dir))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings more than four deviations from their station's calendar-month mean."""
     return W.temperature_anomalies(_readings(spark, data_dir))
 
 
 def warm_spells(spark: SparkSession, data_dir: str, threshold: int = 300) -> DataFrame:
+    """Runs of at least three consecutive days whose highest valid temperature reached threshold."""
     return W.warm_spells(_readings(spark, data_dir), threshold)
 
 
 def orphan_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station id pairs found in observation lines but missing from the station list."""
     return W.orphan_station_readings(_readings(spark, data_dir), read_table(spark, data_dir, "stations"))
 
 
 def yearly_extreme_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, the highest valid temperature and every station that recorded it."""
     return W.yearly_extreme_stations(_readings(spark, data_dir))
 
 
 def station_temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope of yearly mean temperature per station with ten or more years."""
     return W.station_temperature_trend(_readings(spark, data_dir))
 
 
 def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, rows that arrived more than 30 days after observation."""
     return W.late_readings_report(_readings(spark, data_dir))
 
 
@@ -177,6 +194,7 @@ def merge_weather_batch(batch_lines: DataFrame, target: str) -> None:
 
 
 def missing_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolated estimates for missing or rejected readings from neighbouring valid ones."""
     from lineworks.operators.gapfill import fill_missing_temperatures
 
     return fill_missing_temperatures(_readings(spark, data_dir))
