@@ -30,18 +30,22 @@ def field(line: Column | str, start: int, length: int) -> Column:
 
 
 def usaf(line: Column | str = "line") -> Column:
+    """USAF station id, positions 5-10."""
     return field(line, 5, 6)
 
 
 def wban(line: Column | str = "line") -> Column:
+    """WBAN station id, positions 11-15."""
     return field(line, 11, 5)
 
 
 def year(line: Column | str = "line") -> Column:
+    """Observation year as text, positions 16-19."""
     return field(line, 16, 4)
 
 
 def report_type(line: Column | str = "line") -> Column:
+    """Report type, positions 42-46."""
     return field(line, 42, 5)
 
 
@@ -69,6 +73,7 @@ def temperature(line: Column | str = "line") -> Column:
 
 
 def quality(line: Column | str = "line") -> Column:
+    """Quality code of the air temperature, position 93."""
     return field(line, 93, 1)
 
 

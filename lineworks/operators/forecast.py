@@ -24,6 +24,7 @@ FEATURES = ["t0", "t1", "t2", "age1", "age2", "doy_sin", "doy_cos", "lat", "elev
 
 
 def daily_features(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per station and day with the forecast features and the next day's maximum as label."""
     valid = readings.where((F.col("status") == "valid") & F.col("observed_at").isNotNull())
     daily = valid.groupBy("usaf", "wban", F.to_date("observed_at").alias("day")).agg(
         F.max("temperature").cast("double").alias("t0")

@@ -15,6 +15,7 @@ from lineworks.functions import incidents as I
 
 
 def is_ok():
+    """Rows parsed as incidents (not blank, header or short)."""
     return F.col("status") == "ok"
 
 AGGRAVATED_ASSAULT = "AGGRAVATED ASSAULT"
@@ -89,10 +90,12 @@ def unusable_coordinates(records: DataFrame, offenses=(AGGRAVATED_ASSAULT,)) ->
 
 
 def offense_counts(records: DataFrame) -> DataFrame:
+    """Rows per exact offense text."""
     return records.where(is_ok()).groupBy("offense").agg(F.count("*").alias("n"))
 
 
 def offense_counts_by_month(records: DataFrame) -> DataFrame:
+    """Rows per offense and month of report time."""
     rows = records.where(is_ok() & F.col("reported").isNotNull())
     return rows.groupBy("offense", F.trunc("reported", "month").alias("month")).agg(F.count("*").alias("n"))
 
@@ -108,6 +111,7 @@ def offense_hour_profile(records: DataFrame) -> DataFrame:
 
 
 def incident_grid_heatmap(records: DataFrame, cell: float = 500.0) -> DataFrame:
+    """Rows per grid cell of ``cell`` feet, with the assault count."""
     rows = records.where(is_ok() & F.col("x").isNotNull() & F.col("y").isNotNull())
     cx = F.floor(F.col("x") / cell).cast("bigint").alias("cell_x")
     cy = F.floor(F.col("y") / cell).cast("bigint").alias("cell_y")
@@ -128,6 +132,7 @@ def zone_offense_ranking(records: DataFrame, top: int = 3) -> DataFrame:
 
 
 def duplicate_reports(records: DataFrame) -> DataFrame:
+    """Report numbers in more than one row, with copies, versions and arrival range."""
     rows = records.where(is_ok() & F.col("ccr").isNotNull() & (F.col("ccr") != ""))
     agg = rows.groupBy("ccr").agg(
         F.count("*").alias("n_rows"),

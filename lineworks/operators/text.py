@@ -148,14 +148,17 @@ def text_profile(lines: DataFrame) -> DataFrame:
 
 
 def line_count(lines: DataFrame) -> DataFrame:
+    """Number of lines, one row even for empty input."""
     return lines.agg(F.count("*").cast("bigint").alias("n"))
 
 
 def word_token_total(lines: DataFrame) -> DataFrame:
+    """Number of word tokens, empty ones included."""
     return lines.agg(F.coalesce(F.sum(F.size(word_tokens("line"))), F.lit(0)).cast("bigint").alias("n"))
 
 
 def distinct_word_count(lines: DataFrame) -> DataFrame:
+    """Exact number of distinct word tokens."""
     words = lines.select(F.explode(word_tokens("line")).alias("word"))
     return words.agg(F.count_distinct("word").cast("bigint").alias("n"))
 

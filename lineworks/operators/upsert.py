@@ -65,4 +65,5 @@ def merge_into(
 
 
 def read_merged(spark: SparkSession, target: str, partition_name: str = "part") -> DataFrame:
+    """A merged table without its partition column."""
     return spark.read.parquet(target).drop(partition_name)

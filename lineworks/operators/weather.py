@@ -16,6 +16,7 @@ from lineworks.session import broadcast_if_small
 
 
 def is_valid():
+    """Rows whose status is valid."""
     return F.col("status") == "valid"
 
 
@@ -43,14 +44,17 @@ def valid_readings(
 
 
 def valid_with_time(readings: DataFrame) -> DataFrame:
+    """Valid readings with an observation time."""
     return readings.where(is_valid() & F.col("observed_at").isNotNull())
 
 
 def max_temperature_by_year(readings: DataFrame) -> DataFrame:
+    """Highest valid reading per year."""
     return readings.where(is_valid()).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
 
 
 def min_temperature_by_year(readings: DataFrame) -> DataFrame:
+    """Lowest valid reading per year."""
     return readings.where(is_valid()).groupBy("year").agg(F.min("temperature").alias("min_temperature"))
 
 
@@ -76,14 +80,17 @@ def yearly_extremes_with_status(readings: DataFrame) -> DataFrame:
 
 
 def status_counts(readings: DataFrame) -> DataFrame:
+    """Rows per parse status."""
     return readings.groupBy("status").agg(F.count("*").alias("n_rows"))
 
 
 def reading_status_by_year(readings: DataFrame) -> DataFrame:
+    """Rows per year and parse status."""
     return readings.groupBy("year", "status").agg(F.count("*").alias("n_rows"))
 
 
 def station_temperature_extremes_by_year(readings: DataFrame) -> DataFrame:
+    """Highest, lowest and count of valid readings per station and year."""
     return readings.where(is_valid()).groupBy("usaf", "wban", "year").agg(
         F.max("temperature").alias("max_temperature"),
         F.min("temperature").alias("min_temperature"),
@@ -92,6 +99,7 @@ def station_temperature_extremes_by_year(readings: DataFrame) -> DataFrame:
 
 
 def monthly_station_temperature(readings: DataFrame) -> DataFrame:
+    """Monthly count, minimum, maximum and mean of valid readings per station."""
     month = F.trunc(F.col("observed_at"), "month").alias("month")
     return valid_with_time(readings).groupBy("usaf", "wban", month).agg(
         F.count("*").alias("n_valid"),

@@ -115,6 +115,7 @@ def write_kml_shards(spark: SparkSession, documents: DataFrame, path: str) -> No
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists") -> None:
+    """Write a Parquet table, optionally partitioned; fails if ``path`` exists unless ``mode`` says otherwise."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -46,4 +46,5 @@ def parse_incident_lines(raw: DataFrame) -> DataFrame:
 
 
 def ok_records(records: DataFrame) -> DataFrame:
+    """Rows parsed as incidents."""
     return records.where(F.col("status") == "ok")

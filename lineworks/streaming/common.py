@@ -44,5 +44,6 @@ def upsert_absolute(target: str, keys: list[str], order: list[str], buckets: int
 
 
 def read_result(spark: SparkSession, path: str, drop: tuple[str, ...] = ()) -> DataFrame:
+    """Read a result table, leaving out bookkeeping columns."""
     df = spark.read.parquet(path)
     return df.drop(*[c for c in drop if c in df.columns])

@@ -66,6 +66,7 @@ def alert_batch(target: str):
 def start_assault_alerts(
     spark: SparkSession, landing: str, checkpoint: str, target: str, catch_up: bool = True
 ) -> StreamingQuery:
+    """Append one alert per distinct qualifying line to ``target`` as extracts arrive."""
     lines = landing_stream(spark, landing, INCIDENT_LINES_SCHEMA)
     return run(lines.writeStream.foreachBatch(alert_batch(target)), checkpoint, catch_up)
 
@@ -94,6 +95,7 @@ def kml_refresh_batch(placemark_store: str, document: str, radius_m: float = 200
 def start_kml_refresh(
     spark: SparkSession, landing: str, checkpoint: str, placemark_store: str, document: str, catch_up: bool = True
 ) -> StreamingQuery:
+    """Rebuild and atomically replace ``document`` whenever new qualifying incidents arrive."""
     lines = landing_stream(spark, landing, INCIDENT_LINES_SCHEMA)
     return run(lines.writeStream.foreachBatch(kml_refresh_batch(placemark_store, document)), checkpoint, catch_up)
 

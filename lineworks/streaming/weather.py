@@ -70,6 +70,7 @@ def merge_extremes(per_year: DataFrame, target: str) -> None:
 def start_temperature_extremes(
     spark: SparkSession, landing: str, checkpoint: str, target: str, quarantine: str, catch_up: bool = True
 ) -> StreamingQuery:
+    """Keep yearly extremes in ``target`` current; malformed lines go to ``quarantine``."""
     lines = landing_stream(spark, landing, WEATHER_LINES_SCHEMA)
     writer = lines.writeStream.foreachBatch(extremes_batch(target, quarantine))
     return run(writer, checkpoint, catch_up)
