@@ -134,3 +134,9 @@ def test_count_jobs_write_key_value_lines(spark, sf001, out_dir):
     sums = text_jobs.word_pair_sums_job(spark, sf001, output=pairs)
     lines = read_lines(pairs)
     assert len(lines) == sums.count() and all(l.startswith("(") and l.endswith(")") for l in lines)
+
+
+def test_search_index_lookup_of_unknown_word(spark, sf001, out_dir):
+    target = os.path.join(out_dir, "index2")
+    text_jobs.search_index(spark, sf001, output=target)
+    assert text_jobs.lookup_word(spark, target, "zzzz-not-a-word").count() == 0
