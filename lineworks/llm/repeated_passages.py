@@ -204,8 +204,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         return found.groupBy(*together).agg(F.flatten(F.collect_list("places")).alias("places"))
 
     suspects = gather(texts.select("doc_id", "print", "text").mapInArrow(_sketch_runs(window, slices), _SENT), _count_min)
-    windows = texts.join(suspects, together).select("doc_id", "print", "text", "places").mapInArrow(_windows_to_check(window, slices), _SENT)
-    removed = gather(windows, _exact).checkpoint()
-    return texts.join(removed, together, "left").select("id", "text", "places").mapInArrow(
+    # Both joins take the same columns of the texts by the same keys, so one shuffle serves both.
+    windows = texts.join(suspects, together).mapInArrow(_windows_to_check(window, slices), _SENT)
+    return texts.join(gather(windows, _exact), together, "left").mapInArrow(
         _remove(window), "doc_id long, n_words long, n_removed long, text string"
     )

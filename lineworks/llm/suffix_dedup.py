@@ -4,7 +4,7 @@ Which texts have to meet is decided first. Every string of the least length is
 represented by a shorter one inside it, its minimizer; where minimizers recur, the
 text around them is sent to a group. In a group, the texts are divided into shards,
 each shard's suffixes are sorted once, and the shards' transforms are merged: the
-interleave of their rows is refined one letter a round, without sorting suffixes of
+interleave of their rows is refined round by round, without sorting suffixes of
 different shards together. Neighbours in the merged order give the common prefixes,
 and intervals with a common prefix of the least length are the repeated strings.
 """
@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from lineworks.llm.flat_text import SpanHasher, flat_lists, group_ranges, mark, minimizers, mix, partitions_for, pieces, text_buffer, whole_groups
 from lineworks.session import checkpoint_root
 
-# Bytes of the strings that represent longer ones.
-_SEED = 16
+# Bytes of the strings that represent longer ones: enough to recur by chance only rarely.
+_SEED = 24
 _SLICE_BYTES = 8 << 20
 # Text merged at once, if groups allow, and of a shard.
-_MERGED_BYTES, _SHARD_BYTES = 4 << 20, 1 << 20
+_MERGED_BYTES, _SHARD_BYTES = 2 << 20, 1 << 20
 
 
 def _eights(x: np.ndarray) -> np.ndarray:
@@ -51,16 +51,18 @@ def sort_suffixes(x: np.ndarray, length: int) -> np.ndarray:
         width *= 2
 
 
-def interleave(transforms: list[np.ndarray], length: int) -> np.ndarray:
-    """The shard of each row when the rows of all shards are ordered by ``length`` letters.
+def interleave(heads: list[np.ndarray], transforms: list[np.ndarray], length: int) -> np.ndarray:
+    """The shard of each row when the rows of all shards are ordered by ``length`` letters or more.
 
-    A transform has the letter before each of a shard's sorted suffixes. If rows are
-    in order by h letters, dealing them out by the letter before them, each letter's
-    in turn, puts them in order by h + 1.
+    ``heads`` has the first eight letters of each shard's sorted suffixes, which
+    give the first interleave; ``transforms`` has the two letters before them. If
+    rows are in order by h letters, dealing them out by the two letters before
+    them, each pair's in turn, puts them in order by h + 2.
     """
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    letters = np.empty(len(shard), np.uint8)
-    for _ in range(length):
+    shard = np.repeat(np.arange(len(heads), dtype=np.uint16), [len(h) for h in heads])
+    shard = shard[np.argsort(np.concatenate(heads), kind="stable")]
+    letters = np.empty(len(shard), np.uint16)
+    for _ in range(8, length, 2):
         for s, transform in enumerate(transforms):
             letters[shard == s] = transform
         finer = shard[np.argsort(letters, kind="stable")]
@@ -83,7 +85,8 @@ def first_holders(texts: list[bytes], docs: np.ndarray, length: int) -> tuple[np
     # Shards overlap by the length of a string, so that each string lies in the one where it begins.
     shards = [x[a : b + length - 1] for a, b in zip(cuts[:-1], cuts[1:])]
     orders = [sort_suffixes(shard, length) for shard in shards]
-    source = interleave([shard[order - 1] for shard, order in zip(shards, orders)], length)
+    before = [shard[order - 2].astype(np.uint16) << 8 | shard[order - 1] for shard, order in zip(shards, orders)]
+    source = interleave([_eights(shard)[order] for shard, order in zip(shards, orders)], before, length)
     place = np.empty(len(source), np.int64)
     for s, order in enumerate(orders):
         place[source == s] = np.where(order < cuts[s + 1] - cuts[s], order + cuts[s], -1)
@@ -230,6 +233,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, bounds = text_buffer(batch["text"])
         starts, owner = flat_lists(batch["starts"])
         ends, _ = flat_lists(batch["ends"])
+        # Ranges of another document whose row has the same hash are not this one's.
+        own_id = flat_lists(batch["docs"])[0] == batch["doc_id"].to_numpy()[owner]
+        starts, ends, owner = starts[own_id], ends[own_id], owner[own_id]
         for i, j in pieces(bounds):
             x, own = data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]
             a, b = np.searchsorted(owner, [i, j])
@@ -264,15 +270,17 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     sent = texts.select("row", "text").mapInArrow(_send_seeds(length, slices), "slice int, keys binary, docs binary, places binary")
     seeds = sent.groupBy("slice").applyInArrow(_shared_seeds, "row long, places array<int>, groups array<long>")
     seeds = seeds.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("groups")).alias("groups"))
-    passages = texts.join(seeds, "row").select("doc_id", "row", "text", "places", "groups").mapInArrow(
+    # Both joins take the same columns of the texts by the same key, so one shuffle serves both.
+    passages = texts.join(seeds, "row").mapInArrow(
         _send_passages(length), "group long, doc_id long, row long, start int, body binary"
     )
     repeats = passages.repartition("group").sortWithinPartitions("group").mapInArrow(
         _find_repeats(length), "doc_id long, row long, starts array<int>, ends array<int>"
     )
-    removed = repeats.groupBy("row", "doc_id").agg(
-        F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")
-    ).checkpoint()
-    return texts.join(removed, ["row", "doc_id"], "left").select("id", "text", "starts", "ends").mapInArrow(
+    owners = F.flatten(F.collect_list(F.transform("starts", lambda _: F.col("doc_id")))).alias("docs")
+    removed = repeats.groupBy("row").agg(
+        owners, F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")
+    )
+    return texts.join(removed, "row", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
