@@ -210,6 +210,6 @@ def flat_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(column)), lengths)
 
 
-def partitions_for(n_bytes: int, each: int) -> int:
-    """Parts of about ``each`` bytes that ``n_bytes`` make."""
-    return max(1, -(-n_bytes // each))
+def slices_for(n_bytes: int, each: int = 32 << 20, least: int = 64) -> int:
+    """Slices of a hash space for the fingerprints of ``n_bytes`` of text: enough for all cores, then one per ``each`` bytes."""
+    return max(least, -(-n_bytes // each))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.llm.flat_text import (
-    SpanHasher, Words, flat_lists, mark, minimizers, mix, partitions_for, pieces, split_words, text_buffer, within_documents,
+    SpanHasher, Words, flat_lists, mark, minimizers, mix, pieces, slices_for, split_words, text_buffer, within_documents,
     word_spans, word_windows,
 )
 from lineworks.session import checkpoint_root
@@ -30,8 +30,6 @@ from lineworks.session import checkpoint_root
 _RUN = 8
 # Count-min rows, and counters per entry in each.
 _DEPTH, _SPARSE = 3, 4
-# Text whose runs make up one slice.
-_SLICE_BYTES = 8 << 20
 
 _SENT = "slice int, keys binary, checks binary, places binary, docs binary, prints binary, sure boolean"
 _FOUND = "doc_id long, print long, places array<int>"
@@ -48,15 +46,18 @@ def _runs(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[Words, np.
 
 
 def _send(found: list[tuple], ids: np.ndarray, prints: np.ndarray, slices: int) -> Iterator[pa.RecordBatch]:
-    """Entries of a batch by slice; ``found`` has arrays of keys, checks, documents and places."""
+    """Entries of a batch by slice; ``found`` has arrays of routes, keys, checks, documents and places.
+
+    Equal keys have equal routes, which choose the slice.
+    """
     if not found:
         return
-    keys, checks, doc, place = (np.concatenate(x) for x in zip(*found))
+    route, keys, checks, doc, place = (np.concatenate(x) for x in zip(*found))
     order = np.lexsort((checks, keys))
     new = np.ones(len(order), bool)
     new[1:] = (np.diff(keys[order]) != 0) | (np.diff(checks[order]) != 0)
     again = ~new | np.append(~new[1:], False)
-    target = (keys >> np.uint64(32)) % np.uint64(slices)
+    target = (route >> np.uint64(32)) % np.uint64(slices)
     rows = []
     # What repeats in this batch is settled and goes to any slice; one of each goes to its own slice, too.
     for sure, pick in ((False, order[new]), (True, order[again])):
@@ -124,7 +125,7 @@ def _sketch_runs(window: int, slices: int):
                 words, _, runs, _, chosen = _runs(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i], window)
                 chosen = chosen[np.diff(chosen, prepend=-1) != 0]
                 doc = np.searchsorted(words.first, chosen, "right") - 1
-                found.append((runs[chosen], np.zeros(len(chosen), np.uint32), doc + i, chosen - words.first[doc]))
+                found.append((runs[chosen], runs[chosen], np.zeros(len(chosen), np.uint32), doc + i, chosen - words.first[doc]))
             yield from _send(found, batch["doc_id"].to_numpy(), batch["print"].to_numpy(), slices)
 
     return sketch
@@ -142,11 +143,11 @@ def _windows_to_check(window: int, slices: int):
                 a, b = np.searchsorted(owner, [i, j])
                 suspect = np.zeros(len(runs) + 1, bool)
                 suspect[words.first[owner[a:b] - i] + places[a:b]] = True
-                start = whole[suspect[chosen]]
+                start, route = whole[suspect[chosen]], runs[chosen[suspect[chosen]]]
                 second = SpanHasher.of(x, 1)(words.start, words.end)
                 checks = (word_spans(second, start, start + window) >> np.uint64(32)).astype(np.uint32)
                 doc = np.searchsorted(words.first, start, "right") - 1
-                found.append((word_spans(hashes, start, start + window), checks, doc + i, start - words.first[doc]))
+                found.append((route, word_spans(hashes, start, start + window), checks, doc + i, start - words.first[doc]))
             yield from _send(found, batch["doc_id"].to_numpy(), batch["print"].to_numpy(), slices)
 
     return emit
@@ -196,7 +197,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
         F.xxhash64(text).alias("print"), text.alias("text"),
     )
-    slices = partitions_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, _SLICE_BYTES)
+    slices = slices_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     together = ["doc_id", "print"]
 
     def gather(sent: DataFrame, repeats) -> DataFrame:

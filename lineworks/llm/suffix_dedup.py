@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.llm.flat_text import SpanHasher, flat_lists, group_ranges, mark, minimizers, mix, partitions_for, pieces, text_buffer, whole_groups
+from lineworks.llm.flat_text import SpanHasher, flat_lists, group_ranges, mark, minimizers, mix, pieces, slices_for, text_buffer, whole_groups
 from lineworks.session import checkpoint_root
 
 # Bytes of the strings that represent longer ones: enough to recur by chance only rarely.
 _SEED = 24
-_SLICE_BYTES = 8 << 20
 # Text merged at once, if groups allow, and of a shard.
 _MERGED_BYTES, _SHARD_BYTES = 2 << 20, 1 << 20
 
@@ -266,7 +265,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.select(
         doc_id.alias("id"), F.coalesce(doc_id, F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), text.alias("text")
     )
-    slices = partitions_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, _SLICE_BYTES)
+    slices = slices_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
     sent = texts.select("row", "text").mapInArrow(_send_seeds(length, slices), "slice int, keys binary, docs binary, places binary")
     seeds = sent.groupBy("slice").applyInArrow(_shared_seeds, "row long, places array<int>, groups array<long>")
     seeds = seeds.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("groups")).alias("groups"))
