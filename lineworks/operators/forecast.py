@@ -48,9 +48,15 @@ def daily_features(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return f.where(F.col("t1").isNotNull() & F.col("t2").isNotNull())
 
 
-def train_forecast(features: DataFrame, last_train_year: int = 2005):
-    """Fit on days up to ``last_train_year``; return (model, held-out predictions)."""
+def train_forecast(features: DataFrame, last_train_year: int | None = None):
+    """Fit on days up to ``last_train_year``; return (model, held-out predictions).
+
+    By default the last fifth of the years in the data, one at least, is held out.
+    """
     labelled = features.where(F.col("label").isNotNull())
+    if last_train_year is None:
+        first, last = labelled.agg(F.min(F.year("day")), F.max(F.year("day"))).first()
+        last_train_year = last - max(1, (last - first + 1) // 5) if last is not None else 0
     train = labelled.where(F.year("day") <= last_train_year)
     test = labelled.where(F.year("day") > last_train_year)
     pipeline = Pipeline(stages=[

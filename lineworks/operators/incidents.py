@@ -145,7 +145,7 @@ def duplicate_reports(records: DataFrame) -> DataFrame:
 
 def offense_normal_form(offense) -> F.Column:
     """Upper case, no-break spaces as spaces, trimmed, space runs collapsed."""
-    t = F.upper(F.translate(offense, " ", " "))
+    t = F.upper(F.translate(offense, "\u00a0", " "))
     return F.regexp_replace(F.trim(t), " {2,}", " ")
 
 

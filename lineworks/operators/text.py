@@ -22,6 +22,7 @@ from lineworks.functions.text import (
     whitespace_tokens,
     word_tokens,
 )
+from lineworks.session import broadcast_if_small
 
 
 # ---------------------------------------------------------------- token rows
@@ -200,8 +201,12 @@ def first_half_thresholds(lines: DataFrame, block: int = 65536) -> DataFrame:
 
 
 def word_frequency_by_half(lines: DataFrame) -> DataFrame:
-    """Occurrences of each word token in the first and second half of every file."""
-    cut = first_half_thresholds(lines)
+    """Occurrences of each word token in the first and second half of every file.
+
+    The cut is one row per file. Where it is small enough to send to every task,
+    words are counted before the only shuffle of the corpus, which is by word.
+    """
+    cut = broadcast_if_small(first_half_thresholds(lines).checkpoint())
     halves = lines.join(cut, "path").select(
         "path",
         F.when(F.col("line_no") <= F.col("last_first_half_line_no"), 1).otherwise(2).alias("half"),
@@ -321,7 +326,7 @@ def text_file_validation(raw: DataFrame) -> DataFrame:
     stripped = F.regexp_replace(F.regexp_replace(line, F.lit("^﻿"), F.lit("")), F.lit("\r\\z"), F.lit(""))
     agg = raw.groupBy("path").agg(
         F.count("*").alias("n_lines"),
-        F.min_by(line, F.col("line_no")).startswith("﻿").alias("has_bom"),
+        F.min_by(line.startswith("﻿"), F.col("line_no")).alias("has_bom"),
         F.count_if(line.endswith("\r")).cast("bigint").alias("n_cr_lines"),
         F.count_if(stripped == "").cast("bigint").alias("n_blank"),
     )

@@ -168,12 +168,12 @@ def place_temperature_extremes(
 def yearly_extreme_stations(readings: DataFrame) -> DataFrame:
     """Per year: the highest valid temperature and the sorted stations that hit it.
 
-    The maxima are one row per year; joining them back keeps only readings at
-    the maximum, so the station list per year is bounded by the station count.
+    Readings are reduced to one row per year and station before the year's
+    maximum is taken, so they are read once and never shuffled themselves.
     """
-    valid = readings.where(is_valid())
-    top = valid.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
-    at_top = valid.join(top, ["year"]).where(F.col("temperature") == F.col("max_temperature"))
+    by_station = readings.where(is_valid()).groupBy("year", "usaf", "wban").agg(F.max("temperature").alias("temperature"))
+    at_top = by_station.withColumn("max_temperature", F.max("temperature").over(Window.partitionBy("year")))
+    at_top = at_top.where(F.col("temperature") == F.col("max_temperature"))
     return at_top.groupBy("year", "max_temperature").agg(
         F.array_sort(F.collect_set(F.concat_ws("-", "usaf", "wban"))).alias("stations")
     )
@@ -205,7 +205,7 @@ def temperature_anomalies(readings: DataFrame, min_readings: int = 30, z_limit:
         F.avg(F.col("temperature").cast("double")).alias("mean"),
         F.stddev_pop(F.col("temperature").cast("double")).alias("dev"),
     ).where((F.col("n") >= min_readings) & (F.col("dev") > 0))
-    joined = valid.join(stats, ["usaf", "wban", "cal_month"])
+    joined = valid.join(broadcast_if_small(stats.checkpoint()), ["usaf", "wban", "cal_month"])
     z = (F.col("temperature") - F.col("mean")) / F.col("dev")
     return joined.where(F.abs(F.col("temperature") - F.col("mean")) > F.lit(z_limit) * F.col("dev")).select(
         "usaf", "wban", "observed_at", "temperature", z.alias("z")

@@ -27,6 +27,9 @@ def incident_records_parse(
 ) -> DataFrame:
     """Typed records with a status; optionally the typed table and the quarantine of blank and short lines."""
     records = _records(spark, data_dir)
+    if output is None and quarantine is not None:
+        bad = records.where(F.col("status").isin("blank", "short"))
+        write_table(bad.select("source_file", "line", "status", "ingested_at"), quarantine)
     if output is not None:
         write_table(records.select(*PARSED_COLUMNS, "line"), output, partition_by=["status"])
         if quarantine is not None:
@@ -43,9 +46,12 @@ def incidents_by_offense(spark: SparkSession, data_dir: str, offenses=(I.AGGRAVA
     )
 
 
-def incidents_within_radius(spark: SparkSession, data_dir: str, radius_m: float = 200.0) -> DataFrame:
-    """Incidents strictly inside the planar circle around the centre, with distance in metres."""
-    return I.incidents_within_radius(_records(spark, data_dir), radius_m=radius_m).select(
+def incidents_within_radius(spark: SparkSession, data_dir: str, **circle) -> DataFrame:
+    """Incidents strictly inside a planar circle, with distance in metres.
+
+    ``circle`` may set ``cx``, ``cy``, ``radius_m`` and ``metres_per_unit``.
+    """
+    return I.incidents_within_radius(_records(spark, data_dir), **circle).select(
         "source_file", "line", "ingested_at", "x", "y", "distance_m"
     )
 
@@ -55,9 +61,11 @@ def incident_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.incident_coordinates(_records(spark, data_dir))
 
 
-def offense_pair_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Combined number of RAPE and ROBBERY incidents; with output, label<TAB>n text."""
-    result = I.offense_count(_records(spark, data_dir))
+def offense_pair_count_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, offenses=("RAPE", "ROBBERY"), label: str = "RapesPlusRobberies"
+) -> DataFrame:
+    """Combined number of incidents with one of ``offenses``; with output, label<TAB>n text."""
+    result = I.offense_count(_records(spark, data_dir), offenses, label)
     if output is not None:
         write_key_value_text(result, output)
     return result
@@ -81,9 +89,12 @@ def skipped_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.where(F.col("status").isin("blank", "short")).groupBy("status").agg(F.count("*").alias("n"))
 
 
-def assault_near_point_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Number of AGGRAVATED ASSAULT incidents within 200 m of the centre; with output, label<TAB>n."""
-    result = I.offense_count_within_radius(_records(spark, data_dir))
+def assault_near_point_job(spark: SparkSession, data_dir: str, output: str | None = None, **choice) -> DataFrame:
+    """Number of AGGRAVATED ASSAULT incidents within 200 m of the centre; with output, label<TAB>n.
+
+    ``choice`` may set ``offenses``, ``label``, ``cx``, ``cy``, ``radius_m`` and ``metres_per_unit``.
+    """
+    result = I.offense_count_within_radius(_records(spark, data_dir), **choice)
     if output is not None:
         write_key_value_text(result, output)
     return result

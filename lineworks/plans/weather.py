@@ -31,6 +31,8 @@ def weather_readings_parse(
     raw line) are written once and the quarantine is that partition.
     """
     parsed = _readings(spark, data_dir)
+    if output is None and quarantine is not None:
+        write_table(parsed.where(F.col("status") == "malformed").select("file_name", "line", "ingested_at"), quarantine)
     if output is not None:
         write_table(parsed.select(*PARSED_COLUMNS, "line"), output, partition_by=["status"])
         if quarantine is not None:
@@ -44,9 +46,9 @@ def reading_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.status_counts(_readings(spark, data_dir))
 
 
-def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_readings(spark: SparkSession, data_dir: str, missing: int = 9999, qualities: str = "01459") -> DataFrame:
     """Observation lines with a present, passing temperature, plus year, temperature and quality."""
-    return _readings(spark, data_dir).where(F.col("status") == "valid").select(
+    return W.valid_readings(_readings(spark, data_dir), missing, qualities).select(
         "file_name", "line", "ingested_at", "year", "temperature", "quality"
     )
 
@@ -200,7 +202,7 @@ def missing_temperature_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing_temperatures(_readings(spark, data_dir))
 
 
-def temperature_forecast(spark: SparkSession, data_dir: str, last_train_year: int = 2005) -> DataFrame:
+def temperature_forecast(spark: SparkSession, data_dir: str, last_train_year: int | None = None) -> DataFrame:
     """Held-out next-day maxima: actual, predicted by the model, and today's value."""
     from lineworks.operators.forecast import daily_features, train_forecast
 
