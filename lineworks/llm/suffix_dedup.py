@@ -30,10 +30,11 @@ _MERGED_BYTES, _SHARD_BYTES = 2 << 20, 1 << 20
 def _eights(x: np.ndarray) -> np.ndarray:
     """The eight bytes from each place on as one number; the text goes round."""
     n = len(x)
-    around = np.resize(x, n + 7).astype(np.uint64)
+    around = np.resize(x, n + 7)
     out = np.zeros(n, np.uint64)
     for j in range(8):
-        out = out << np.uint64(8) | around[j : j + n]
+        out <<= np.uint64(8)
+        out |= around[j : j + n]
     return out
 
 
@@ -45,7 +46,7 @@ def sort_suffixes(x: np.ndarray, length: int) -> np.ndarray:
         rank = np.empty(len(x), np.uint64)
         rank[order] = np.append(0, np.cumsum(np.diff(key[order]) != 0))
         if width >= length or rank[order[-1]] == len(x) - 1:
-            return order
+            return order.astype(np.int32)
         key = rank << np.uint64(32) | np.roll(rank, -width)
         width *= 2
 
@@ -60,6 +61,7 @@ def interleave(heads: list[np.ndarray], transforms: list[np.ndarray], length: in
     """
     shard = np.repeat(np.arange(len(heads), dtype=np.uint16), [len(h) for h in heads])
     shard = shard[np.argsort(np.concatenate(heads), kind="stable")]
+    heads.clear()
     letters = np.empty(len(shard), np.uint16)
     for _ in range(8, length, 2):
         for s, transform in enumerate(transforms):
@@ -86,22 +88,22 @@ def first_holders(texts: list[bytes], docs: np.ndarray, length: int) -> tuple[np
     orders = [sort_suffixes(shard, length) for shard in shards]
     before = [shard[order - 2].astype(np.uint16) << 8 | shard[order - 1] for shard, order in zip(shards, orders)]
     source = interleave([_eights(shard)[order] for shard, order in zip(shards, orders)], before, length)
-    place = np.empty(len(source), np.int64)
+    place = np.empty(len(source), np.int32)
     for s, order in enumerate(orders):
         place[source == s] = np.where(order < cuts[s + 1] - cuts[s], order + cuts[s], -1)
+    del shards, orders, before, source
     place = place[place >= 0]
-    inside = np.repeat(first[1:], sizes) - np.arange(len(x)) >= length
-    place = place[inside[place]]
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)
+    place = place[first[1:][text[place]] - place >= length]
     holder = np.full(len(x), np.iinfo(np.int64).max)
     if len(place):
-        owner = np.repeat(docs, sizes)
         eights = _eights(x)
         same = np.ones(len(place) - 1, bool)
         for j in [*range(0, length - 8, 8), length - 8]:
             part = eights[place + j]
             same &= part[1:] == part[:-1]
         start = np.flatnonzero(np.append(True, ~same))
-        holder[place] = np.repeat(np.minimum.reduceat(owner[place], start), np.diff(start, append=len(place)))
+        holder[place] = np.repeat(np.minimum.reduceat(docs[text[place]], start), np.diff(start, append=len(place)))
     return holder, first
 
 
