@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lineworks.llm.flat_text import ASCII_LOWER, SpanHasher, pieces, split_words, text_buffer, within_documents, word_windows
+from lineworks.llm.flat_text import SpanHasher, pieces, split_words, text_buffer, within_documents, word_windows
 from lineworks.session import checkpoint_root
 
 # Words of the shortest tile.
@@ -28,7 +28,6 @@ ITEMS_AT_ONCE = 100_000
 
 def _windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprints of LEAST_TILE words, the document and first word of each, and words per document."""
-    data = ASCII_LOWER[data]
     words = split_words(data, bounds)
     found = word_windows(SpanHasher.of(data)(words.start, words.end), LEAST_TILE)
     at = np.flatnonzero(within_documents(words.first, LEAST_TILE, len(found)))
@@ -103,19 +102,19 @@ def _finder(part: Benchmark, least: float):
 
 def _finders(benchmark: DataFrame, least: float) -> Iterator[Callable[[Column], Column]]:
     """A column function for each block of ITEMS_AT_ONCE benchmark items."""
-    items = benchmark.dropna(subset=["item_id", "text"]).select(F.col("item_id").cast("long").alias("item_id"), "text")
+    items = benchmark.dropna(subset=["item_id", "text"]).select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text"))
     n_blocks = -(-items.count() // ITEMS_AT_ONCE)
     for block in range(n_blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).orderBy("item_id", "text").collect()
         find = _finder(Benchmark([r["item_id"] for r in rows], [r["text"] for r in rows]), least)
-        yield lambda text, find=find: find(F.coalesce(text, F.lit("")))
+        yield lambda text, find=find: find(F.coalesce(F.lower(text), F.lit("")))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.8) -> DataFrame:
     """Benchmark items that each document holds: ``doc_id``, ``matches`` (of ``item_id`` and ``coverage``).
 
     ``benchmark`` has ``item_id`` and ``text``; rows without either are left out,
-    and items shorter than LEAST_TILE words match nothing. Case (A-Z) is ignored.
+    and items shorter than LEAST_TILE words match nothing. Case is ignored in every alphabet.
     ``coverage`` is the share of the item's words under tiles, ``least`` or more.
     The array is empty for clean documents, null texts among them. Each block of
     items is a pass over the documents, with one block in a task's memory.

@@ -202,7 +202,7 @@ def test_quality_sampling_rejects_unlabelled_bad_text(spark, empty):
 
 def test_tiling_finds_whole_and_reordered_items(spark, docs, empty):
     rng = random.Random(5)
-    item = ["".join(rng.choices("klmnop", k=6)) for _ in range(30)]
+    item = ["".join(rng.choices("klmnoé", k=6)) for _ in range(30)]
     swapped = " ".join(item[15:]) + " and then " + " ".join(item[:15]).upper()
     texts = [" ".join(item), swapped, " ".join(item[:12]), None, "", "x " * 50 + " ".join(item) + " y" * 50]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
