@@ -78,8 +78,3 @@ def ascii_lower(text: Column | str) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     return F.translate(text, UPPER_ASCII, LOWER_ASCII)
-
-
-def fold_word(word: Column | str) -> Column:
-    """Lower-case an ASCII word token."""
-    return ascii_lower(word)

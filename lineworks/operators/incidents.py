@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions import incidents as I
-
+from lineworks.session import broadcast_if_small
 
 
 def is_ok():
@@ -179,3 +179,28 @@ def incident_coordinates(records: DataFrame) -> DataFrame:
         (F.col("n_fields") >= 9) & ~((F.col("offense") == "OFFENSE") & F.col("offense").isNotNull())
     )
     return rows.select("source_file", "line", I.coordinates("lat", "lon").alias("coordinates"))
+
+
+def offenses_by_warmth(reports: DataFrame, daily_maximum: DataFrame) -> DataFrame:
+    """Incidents per offense and band of five degrees: ``(offense, band_c, n_days, n_incidents, incidents_per_day)``.
+
+    ``reports`` has one row per report; ``daily_maximum`` has ``day`` and the day's
+    highest temperature in tenths of a degree. Days between the first and the last
+    report count, with or without incidents; every offense that occurs on one of
+    them gets a row for every band.
+    """
+    per_day = reports.where(F.col("reported").isNotNull()).groupBy("offense", F.to_date("reported").alias("day")).agg(
+        F.count("*").alias("n")
+    ).checkpoint()
+    first, last = per_day.agg(F.min("day"), F.max("day")).first()
+    days = daily_maximum.where(F.col("day").between(F.lit(first), F.lit(last))).select(
+        "day", (F.floor(F.col("temperature") / 50) * 5).cast("int").alias("band_c")
+    ).checkpoint()
+    bands = days.groupBy("band_c").agg(F.count("*").alias("n_days"))
+    counts = per_day.where(F.col("offense").isNotNull()).join(broadcast_if_small(days), "day").groupBy("offense", "band_c").agg(F.sum("n").alias("n_incidents"))
+    all_bands = bands.agg(F.collect_list(F.struct("band_c", "n_days")).alias("b")).scalar()  # one entry per five degrees
+    grid = counts.select("offense").distinct().select("offense", all_bands.alias("b")).select("offense", F.inline("b"))
+    n = F.coalesce("n_incidents", F.lit(0)).cast("bigint")
+    return grid.join(counts, ["offense", "band_c"], "left").select(
+        "offense", "band_c", "n_days", n.alias("n_incidents"), (n / F.col("n_days")).alias("incidents_per_day")
+    )

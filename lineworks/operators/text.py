@@ -336,3 +336,46 @@ def text_file_validation(raw: DataFrame) -> DataFrame:
         .otherwise(F.lit("mixed"))
     )
     return agg.select("path", "n_lines", "has_bom", "n_cr_lines", ending.alias("line_ending"), "n_blank")
+
+
+def ranked_file_search(lines: DataFrame, requests: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` files most relevant to the words of each request: ``(term_id, rank, path, score)``.
+
+    ``requests`` has ``term_id`` and ``term``. A file scores ``(1 + ln n) * ln(1 + F / f)``
+    for each distinct word of the request that it holds: ``n`` times, in ``f`` of all
+    ``F`` files. Only requested words are counted, and requests of the same words are
+    ranked once. Equal scores are ordered by path.
+    """
+    asked = requests.select("term_id", F.array_sort(F.array_distinct(word_tokens(ascii_lower("term"), keep_empty=False))).alias("words"))
+    asked = asked.where(F.size("words") > 0).checkpoint()
+    questions = asked.select("words").distinct().withColumn("word", F.explode("words"))
+    wanted = questions.select("word").distinct()
+    words = lines.select("path", F.explode(word_tokens(ascii_lower("line"), keep_empty=False)).alias("word"))
+    counts = words.join(broadcast_if_small(wanted), "word").groupBy("word", "path").agg(F.count("*").alias("n")).checkpoint()
+    n_files = lines.select("path").distinct().count()
+    files = counts.groupBy("word").agg(F.count("*").alias("f"))
+    weights = counts.join(files, "word").select(
+        "word", "path", ((1 + F.log("n")) * F.log(1 + F.lit(float(n_files)) / F.col("f"))).alias("weight")
+    )
+    scores = questions.join(weights, "word").groupBy("words", "path").agg(F.round(F.sum("weight"), 6).alias("score"))
+    order = Window.partitionBy("words").orderBy(F.desc("score"), "path")
+    best = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return asked.join(best, "words").select("term_id", "rank", "path", "score")
+
+
+def word_collocations(lines: DataFrame, min_n: int = 5) -> DataFrame:
+    """Neighbouring words that stand together more often than chance: ``(first, second, n, pmi)``.
+
+    Pairs never cross lines. ``pmi`` is the logarithm of how much more often the pair
+    occurs than its words' own frequencies suggest; only pairs above 0 that occur at
+    least ``min_n`` times are returned, but all pairs count for the frequencies.
+    """
+    words = lines.select(word_tokens(ascii_lower("line"), keep_empty=False).alias("w")).where(F.size("w") > 1)
+    following = F.arrays_zip(F.slice("w", 1, F.size("w") - 1).alias("first"), F.slice("w", 2, F.size("w") - 1).alias("second"))
+    pairs = words.select(F.inline(following)).groupBy("first", "second").agg(F.count("*").alias("n")).checkpoint()
+    total = float(pairs.agg(F.sum("n")).first()[0] or 0)
+    firsts = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("n1"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("n2"))
+    rated = pairs.where(F.col("n") >= min_n).join(firsts, "first").join(seconds, "second")
+    pmi = F.log(F.col("n") * F.lit(total) / (F.col("n1") * F.col("n2")))
+    return rated.select("first", "second", "n", pmi.alias("pmi")).where(F.col("pmi") > 0)

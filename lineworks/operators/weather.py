@@ -160,9 +160,13 @@ def place_temperature_extremes(
     readings: DataFrame, stations: DataFrame, station_name: str = "GREYHAVEN REGIONAL FIELD"
 ) -> DataFrame:
     """Yearly extremes over the stations whose name equals ``station_name``."""
+    return temperature_extremes_by_year(readings_at(readings, stations, station_name))
+
+
+def readings_at(readings: DataFrame, stations: DataFrame, station_name: str) -> DataFrame:
+    """Valid readings of the stations whose name equals ``station_name``."""
     place = stations.where(F.col("station_name") == station_name).select("usaf", "wban").distinct()
-    chosen = readings.where(is_valid()).join(broadcast_if_small(place), ["usaf", "wban"], "left_semi")
-    return temperature_extremes_by_year(chosen)
+    return readings.where(is_valid()).join(broadcast_if_small(place), ["usaf", "wban"], "left_semi")
 
 
 def yearly_extreme_stations(readings: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from lineworks.operators import incidents as I
 from lineworks.operators import kml as K
 from lineworks.operators import spatial as S
+from lineworks.operators import weather as W
 from lineworks.operators.upsert import merge_into
 from lineworks.sinks.text import write_key_value_text, write_kml_shards, write_single_text_file, write_table
 from lineworks.sources.incidents import parse_incident_lines
 from lineworks.sources.tables import read_table
+from lineworks.sources.weather import parse_weather_lines
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,3 +211,16 @@ def merge_incident_batch(batch_lines: DataFrame, target: str, buckets: int = 32)
         (F.col("status") == "ok") & F.col("ccr").isNotNull() & (F.col("ccr") != "")
     ).select("ccr", "x", "y", "reported", "offense", "lat", "lon", "ingested_at", "line")
     merge_into(rows, target, ["ccr"], ["ingested_at", "line"], report_partition(buckets), "ccr_bucket")
+
+
+def near_repeat_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of same-offense reports within 400 metres and 28 days, by distance and week: do crimes soon repeat nearby?"""
+    return S.near_repeats(I.curated_incidents(_records(spark, data_dir)))
+
+
+def offense_temperature_job(spark: SparkSession, data_dir: str, station_name: str = "GREYHAVEN REGIONAL FIELD") -> DataFrame:
+    """Incidents per day and offense by how warm the day was at ``station_name``."""
+    readings = parse_weather_lines(read_table(spark, data_dir, "weather_lines"))
+    here = W.readings_at(readings, read_table(spark, data_dir, "stations"), station_name)
+    daily = here.groupBy(F.to_date("observed_at").alias("day")).agg(F.max("temperature").alias("temperature"))
+    return I.offenses_by_warmth(I.curated_incidents(_records(spark, data_dir)), daily)

@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the incident jobs return, over views named like the tables."""
 
+from lineworks.plans.weather_sql import WEATHER_READINGS_PARSE_SQL
+
 # Parsed extract lines: TAB split with trailing empty fields dropped; lists count from 1.
 PARSED_INCIDENTS = """
 WITH s AS (
@@ -187,3 +189,33 @@ SELECT source_file, line, ingested_at FROM ok
 WHERE offense = 'AGGRAVATED ASSAULT' AND x IS NOT NULL AND y IS NOT NULL AND {DISTANCE} < 200
   AND (lat IS NULL OR lon IS NULL)
 """
+
+# One current row per report number.
+CURRENT_REPORTS = INCIDENT_REPORTS_UPSERT_SQL.strip()
+
+NEAR_REPEAT_SQL = f"""
+WITH r AS ({CURRENT_REPORTS}),
+k AS (SELECT * FROM r WHERE reported IS NOT NULL AND x <> 0 AND y <> 0),
+p AS (
+  SELECT a.offense, sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) * 0.3048e0 AS d,
+         abs(epoch(a.reported) - epoch(b.reported)) AS lag
+  FROM k a JOIN k b ON a.offense = b.offense AND a.ccr < b.ccr
+)
+SELECT offense, CAST(floor(d / 100) * 100 AS INTEGER) AS distance_band_m, CAST(floor(lag / 604800) AS INTEGER) AS lag_week,
+       count(*) AS n_pairs
+FROM p WHERE d < 400 AND lag < 2419200 GROUP BY 1, 2, 3
+"""
+
+OFFENSE_TEMPERATURE_SQL = f"""
+WITH reports AS ({CURRENT_REPORTS}),
+i AS (SELECT offense, CAST(reported AS DATE) AS day FROM reports WHERE reported IS NOT NULL),
+readings AS ({WEATHER_READINGS_PARSE_SQL.strip()}),
+d AS (
+  SELECT CAST(observed_at AS DATE) AS day, CAST(5 * floor(max(temperature) / 50.0) AS INTEGER) AS band_c FROM readings
+  WHERE status = 'valid' AND (usaf, wban) IN (SELECT (usaf, wban) FROM stations WHERE station_name = 'GREYHAVEN REGIONAL FIELD')
+  GROUP BY 1 HAVING day BETWEEN (SELECT min(day) FROM i) AND (SELECT max(day) FROM i)
+), b AS (SELECT band_c, count(*) AS n_days FROM d GROUP BY 1),
+o AS (SELECT offense, band_c, count(*) AS n FROM i JOIN d USING (day) GROUP BY 1, 2)
+SELECT offense, band_c, n_days, coalesce(n, 0) AS n_incidents, coalesce(n, 0) / n_days AS incidents_per_day
+FROM (SELECT DISTINCT offense FROM o) CROSS JOIN b LEFT JOIN o USING (offense, band_c)
+"""

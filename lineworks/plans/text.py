@@ -220,3 +220,13 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible Bernoulli sample of clean lines, about fraction of them."""
     return A.line_sample(_lines(spark, data_dir), fraction, seed)
+
+
+def ranked_file_search_job(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """For each search request, phrases included, the files most relevant to its words."""
+    return T.ranked_file_search(_lines(spark, data_dir), read_table(spark, data_dir, "search_terms"), top)
+
+
+def word_collocations_job(spark: SparkSession, data_dir: str, min_n: int = 5) -> DataFrame:
+    """Neighbouring words that stand together more often than chance would have it."""
+    return T.word_collocations(_lines(spark, data_dir), min_n)

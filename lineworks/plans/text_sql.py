@@ -161,3 +161,28 @@ LINE_COUNT_SQL = CLEAN_LINES + "SELECT count(*) AS n FROM clean"
 NONWORD_TOKEN_TOTAL_SQL = CLEAN_LINES + "SELECT CAST(coalesce(sum(len(toks)), 0) AS BIGINT) AS n FROM wt"
 
 DISTINCT_TOKEN_COUNT_SQL = CLEAN_LINES + "SELECT count(DISTINCT word) AS n FROM (SELECT unnest(toks) AS word FROM wt)"
+
+RANKED_FILE_SEARCH_SQL = CLEAN_LINES + """
+, asked AS (
+  SELECT DISTINCT term_id, unnest(regexp_extract_all(lower(replace(replace(term, chr(8490), ' '), chr(304), ' ')), '[a-z0-9_]+')) AS word
+  FROM search_terms
+), held AS (
+  SELECT path, lower(word) AS word, count(*) AS n
+  FROM (SELECT path, unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM clean) GROUP BY 1, 2
+), rated AS (
+  SELECT word, path, (1 + ln(n)) * ln(1 + (SELECT count(DISTINCT path) FROM clean) / count(*) OVER (PARTITION BY word)) AS w FROM held
+), scored AS (SELECT term_id, path, round(sum(w), 6) AS score FROM asked JOIN rated USING (word) GROUP BY 1, 2)
+SELECT term_id, row_number() OVER (PARTITION BY term_id ORDER BY score DESC, path) AS rank, path, score
+FROM scored QUALIFY rank <= 10
+"""
+
+WORD_COLLOCATIONS_SQL = CLEAN_LINES + """
+, w AS (SELECT list_transform(regexp_extract_all(line, '[A-Za-z0-9_]+'), lambda x: lower(x)) AS w FROM clean),
+p AS (SELECT w[i] AS first, w[i + 1] AS second FROM (SELECT w, unnest(range(1, len(w))) AS i FROM w)),
+c AS (SELECT first, second, count(*) AS n FROM p GROUP BY 1, 2),
+s AS (
+  SELECT *, sum(n) OVER () AS total, sum(n) OVER (PARTITION BY first) AS n1, sum(n) OVER (PARTITION BY second) AS n2 FROM c
+)
+SELECT first, second, n, ln(CAST(n AS DOUBLE) * total / (CAST(n1 AS DOUBLE) * n2)) AS pmi
+FROM s WHERE n >= 5 AND CAST(n AS DOUBLE) * total > CAST(n1 AS DOUBLE) * n2
+"""

@@ -1,9 +1,7 @@
-"""Session-level helpers: scratch folders, parallelism and size-checked broadcasts."""
+"""Session-level helpers: the shared folder for intermediate tables and size-checked broadcasts."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,30 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder name under the checkpoint root for one run's outputs."""
-    return f"{checkpoint_root(spark)}/lineworks/{name}-{uuid.uuid4().hex}"
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    Large inputs already arrive as many file splits and are returned untouched,
-    so no shuffle is added at scale. A small table stored as one row group would
-    otherwise be tokenized by a single task; it is hash-partitioned on ``keys``
-    (deterministic, so a retried task sees the same rows). Streams are left
-    as they are.
-    """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    cols = [F.col(k) for k in keys] if keys else [F.col(c) for c in df.columns]
-    return df.repartition(cores, *cols)
-
-
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when its row count is proven to be at most ``limit``.
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.functions import incidents as I
-from lineworks.session import spread
 
 
 def parse_incident_lines(raw: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def parse_incident_lines(raw: DataFrame) -> DataFrame:
     the zone (field 6) are kept for the jobs that need them.
     """
     f = I.fields("line")
-    parsed = spread(raw).select(
+    parsed = raw.select(
         "source_file", "line", "ingested_at", f.alias("_f")
     )
     fx = F.col("_f")
@@ -43,8 +42,3 @@ def parse_incident_lines(raw: DataFrame) -> DataFrame:
         I.field(fx, 6).alias("zone"),
         F.size(fx).alias("n_fields"),
     )
-
-
-def ok_records(records: DataFrame) -> DataFrame:
-    """Rows parsed as incidents."""
-    return records.where(F.col("status") == "ok")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineworks.functions.text import clean_line
-from lineworks.session import spread
+from lineworks.functions.text import BYTE_ORDER_MARK, clean_line
+from lineworks.session import broadcast_if_small
 
 
 def corpus_lines(raw: DataFrame) -> DataFrame:
@@ -16,11 +16,29 @@ def corpus_lines(raw: DataFrame) -> DataFrame:
     every line, as a reader that ends lines at LF, CR or CRLF would; blank
     and repeated lines are kept. Every text job starts from this form.
     """
-    return spread(raw, "line_id").select(
+    return raw.select(
         "line_id", "path", "line_no", clean_line("line", "line_no").alias("line")
     )
 
 
+def stored_file_lines(files: DataFrame) -> DataFrame:
+    """Every line of files stored as bytes: ``(file_id, path, line_no, line)``.
+
+    ``files`` has ``file_id``, ``path`` and ``content``. Lines are those that
+    ``read_text_folder`` finds in the same files lying in a folder: one leading byte
+    order mark is dropped, LF, CR and CRLF end a line, blank lines stay, and bytes
+    that are not UTF-8 become U+FFFD. Empty and null files have no lines.
+    """
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    text = F.when(text.startswith(BYTE_ORDER_MARK), F.substring(text, 2, (1 << 31) - 1)).otherwise(text)
+    lines = files.select("file_id", "path", F.split(text, "\r\n|\r|\n").alias("lines"))
+    # What follows the last line end is a line only if it is not empty.
+    n = F.size("lines") - (F.element_at("lines", -1) == "").cast("int")
+    return lines.select("file_id", "path", F.posexplode(F.slice("lines", F.lit(1), n))).select(
+        "file_id", "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line")
+    )
+
+
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Every file under ``path`` as ``(line_id, path, line_no, line)``.
 
@@ -46,7 +64,8 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("lines_before", F.coalesce(F.sum("n").over(by_file), F.lit(0)))
-    numbered = lines.join(blocks, ["path", "block_start"])
+    # One row per file split: usually small enough to leave the lines where they are.
+    numbered = lines.join(broadcast_if_small(blocks.checkpoint()), ["path", "block_start"])
     return numbered.select(
         F.col("row_id").alias("line_id"),
         "path",

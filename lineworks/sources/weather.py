@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.functions import weather as W
-from lineworks.session import spread
 
 
 def parse_weather_lines(raw: DataFrame) -> DataFrame:
@@ -18,7 +17,7 @@ def parse_weather_lines(raw: DataFrame) -> DataFrame:
     good for (malformed, missing, rejected or valid).
     """
     line = F.col("line")
-    return spread(raw).select(
+    return raw.select(
         "file_name",
         W.usaf(line).alias("usaf"),
         W.wban(line).alias("wban"),
@@ -31,8 +30,3 @@ def parse_weather_lines(raw: DataFrame) -> DataFrame:
         "line",
         W.report_type(line).alias("report_type"),
     )
-
-
-def valid_readings(readings: DataFrame) -> DataFrame:
-    """Rows whose status is ``valid``."""
-    return readings.where(F.col("status") == "valid")

@@ -10,13 +10,10 @@ from pyspark.sql.types import StructType
 from lineworks.operators.upsert import merge_into
 
 
-def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``path``, oldest first, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def landing_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``path``, oldest first; a micro-batch takes ``files_per_batch`` or all that wait."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def run(writer: DataStreamWriter, checkpoint: str, catch_up: bool = True, every: str = "1 minute") -> StreamingQuery:
@@ -41,9 +38,3 @@ def upsert_absolute(target: str, keys: list[str], order: list[str], buckets: int
         merge_into(batch, target, keys, order, partition, "key_bucket")
 
     return merge
-
-
-def read_result(spark: SparkSession, path: str, drop: tuple[str, ...] = ()) -> DataFrame:
-    """Read a result table, leaving out bookkeeping columns."""
-    df = spark.read.parquet(path)
-    return df.drop(*[c for c in drop if c in df.columns])

@@ -24,10 +24,10 @@ INCIDENT_LINES_SCHEMA = StructType([
 
 
 def start_offense_counts(
-    spark: SparkSession, landing: str, checkpoint: str, target: str, catch_up: bool = True
+    spark: SparkSession, landing: str, checkpoint: str, target: str, catch_up: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Running rows per exact offense text, kept in the state store and upserted."""
-    records = parse_incident_lines(landing_stream(spark, landing, INCIDENT_LINES_SCHEMA))
+    records = parse_incident_lines(landing_stream(spark, landing, INCIDENT_LINES_SCHEMA, files_per_batch))
     counts = records.where(F.col("status") == "ok").groupBy("offense").agg(F.count("*").alias("n"))
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert_absolute(target, ["offense"], ["n"]))
     return run(writer, checkpoint, catch_up)
@@ -64,10 +64,10 @@ def alert_batch(target: str):
 
 
 def start_assault_alerts(
-    spark: SparkSession, landing: str, checkpoint: str, target: str, catch_up: bool = True
+    spark: SparkSession, landing: str, checkpoint: str, target: str, catch_up: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append one alert per distinct qualifying line to ``target`` as extracts arrive."""
-    lines = landing_stream(spark, landing, INCIDENT_LINES_SCHEMA)
+    lines = landing_stream(spark, landing, INCIDENT_LINES_SCHEMA, files_per_batch)
     return run(lines.writeStream.foreachBatch(alert_batch(target)), checkpoint, catch_up)
 
 
@@ -93,10 +93,10 @@ def kml_refresh_batch(placemark_store: str, document: str, radius_m: float = 200
 
 
 def start_kml_refresh(
-    spark: SparkSession, landing: str, checkpoint: str, placemark_store: str, document: str, catch_up: bool = True
+    spark: SparkSession, landing: str, checkpoint: str, placemark_store: str, document: str, catch_up: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Rebuild and atomically replace ``document`` whenever new qualifying incidents arrive."""
-    lines = landing_stream(spark, landing, INCIDENT_LINES_SCHEMA)
+    lines = landing_stream(spark, landing, INCIDENT_LINES_SCHEMA, files_per_batch)
     return run(lines.writeStream.foreachBatch(kml_refresh_batch(placemark_store, document)), checkpoint, catch_up)
 
 
@@ -125,9 +125,9 @@ def hourly_window_stream(records: DataFrame, lateness: str = "1 day") -> DataFra
 
 
 def start_hourly_windows(
-    spark: SparkSession, landing: str, checkpoint: str, target: str, lateness: str = "1 day", catch_up: bool = True
+    spark: SparkSession, landing: str, checkpoint: str, target: str, lateness: str = "1 day", catch_up: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append closed hourly windows to the Parquet folder ``target``."""
-    records = parse_incident_lines(landing_stream(spark, landing, INCIDENT_LINES_SCHEMA))
+    records = parse_incident_lines(landing_stream(spark, landing, INCIDENT_LINES_SCHEMA, files_per_batch))
     writer = hourly_window_stream(records, lateness).writeStream.format("parquet").option("path", target)
     return run(writer.outputMode("append"), checkpoint, catch_up)

@@ -26,12 +26,12 @@ def word_count_stream(lines: DataFrame) -> DataFrame:
 
 
 def start_word_count(
-    spark: SparkSession, landing: str, checkpoint: str, target: str, catch_up: bool = True
+    spark: SparkSession, landing: str, checkpoint: str, target: str, catch_up: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep ``target`` (word, n) current. Counts live in Spark's state store and are
     emitted as absolute values per batch, then upserted; a restart resumes from
     the checkpoint without counting a file twice."""
-    counts = word_count_stream(landing_stream(spark, landing, TEXT_LINES_SCHEMA))
+    counts = word_count_stream(landing_stream(spark, landing, TEXT_LINES_SCHEMA, files_per_batch))
     writer = counts.writeStream.outputMode("update").foreachBatch(upsert_absolute(target, ["word"], ["n"]))
     return run(writer, checkpoint, catch_up)
 
@@ -50,9 +50,9 @@ def search_alert_stream(lines: DataFrame, watch=("sorrow", "error", "ferry")) ->
 
 def start_search_alerts(
     spark: SparkSession, landing: str, checkpoint: str, target: str, watch=("sorrow", "error", "ferry"),
-    catch_up: bool = True,
+    catch_up: bool = True, files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append matches to the Parquet folder ``target``; the file sink's log makes each batch land once."""
-    alerts = search_alert_stream(landing_stream(spark, landing, TEXT_LINES_SCHEMA), watch)
+    alerts = search_alert_stream(landing_stream(spark, landing, TEXT_LINES_SCHEMA, files_per_batch), watch)
     writer = alerts.writeStream.format("parquet").option("path", target).outputMode("append")
     return run(writer, checkpoint, catch_up)

@@ -68,18 +68,18 @@ def merge_extremes(per_year: DataFrame, target: str) -> None:
 
 
 def start_temperature_extremes(
-    spark: SparkSession, landing: str, checkpoint: str, target: str, quarantine: str, catch_up: bool = True
+    spark: SparkSession, landing: str, checkpoint: str, target: str, quarantine: str, catch_up: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Keep yearly extremes in ``target`` current; malformed lines go to ``quarantine``."""
-    lines = landing_stream(spark, landing, WEATHER_LINES_SCHEMA)
+    lines = landing_stream(spark, landing, WEATHER_LINES_SCHEMA, files_per_batch)
     writer = lines.writeStream.foreachBatch(extremes_batch(target, quarantine))
     return run(writer, checkpoint, catch_up)
 
 
 def start_weather_upsert(
-    spark: SparkSession, landing: str, checkpoint: str, target: str, catch_up: bool = True
+    spark: SparkSession, landing: str, checkpoint: str, target: str, catch_up: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Merge each arriving batch into the curated readings table (latest version per key)."""
-    lines = landing_stream(spark, landing, WEATHER_LINES_SCHEMA)
+    lines = landing_stream(spark, landing, WEATHER_LINES_SCHEMA, files_per_batch)
     writer = lines.writeStream.foreachBatch(lambda batch, _id: merge_weather_batch(batch, target))
     return run(writer, checkpoint, catch_up)

@@ -29,6 +29,8 @@ CASES = [
     ("unusable_assault_coordinates", jobs.unusable_assault_coordinates, sql.UNUSABLE_ASSAULT_COORDINATES_SQL),
     ("assault_kml_missing_fields", jobs.assault_kml_missing_fields, sql.ASSAULT_KML_MISSING_FIELDS_SQL),
     ("incident_hotspot_clusters", jobs.incident_hotspot_clusters, sql.INCIDENT_HOTSPOT_CLUSTERS_SQL),
+    ("near_repeat_job", jobs.near_repeat_job, sql.NEAR_REPEAT_SQL),
+    ("offense_temperature_job", jobs.offense_temperature_job, sql.OFFENSE_TEMPERATURE_SQL),
 ]
 
 

@@ -30,7 +30,7 @@ def test_hourly_windows_close_on_watermark_and_drop_late_reports(spark, out_dir)
     ]
     for i, times in enumerate(batches):
         land(spark, landing, [("f", report(t, "THEFT"), T0) for t in times], INCIDENT_SCHEMA)
-    query = SI.start_hourly_windows(spark, landing, ckpt, target, lateness="1 hour")
+    query = SI.start_hourly_windows(spark, landing, ckpt, target, lateness="1 hour", files_per_batch=1)
     query.awaitTermination()
     got = sorted((r.window_start.hour, r.n) for r in spark.read.parquet(target).collect())
     # Watermark ends at 13:30: the 10:00 and 11:00 windows are closed; the 10:45

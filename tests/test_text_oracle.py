@@ -32,6 +32,8 @@ CASES = [
     ("repeated_lines", jobs.repeated_lines, sql.REPEATED_LINES_SQL),
     ("file_text_profile", jobs.file_text_profile, sql.FILE_TEXT_PROFILE_SQL),
     ("text_file_validation", jobs.text_file_validation, sql.TEXT_FILE_VALIDATION_SQL),
+    ("ranked_file_search_job", jobs.ranked_file_search_job, sql.RANKED_FILE_SEARCH_SQL),
+    ("word_collocations_job", jobs.word_collocations_job, sql.WORD_COLLOCATIONS_SQL),
 ]
 
 
