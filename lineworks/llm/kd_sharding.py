@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineworks.session import broadcast_if_small, checkpoint_root
+from lineworks.session import BROADCAST_ROW_LIMIT, broadcast_if_small, checkpoint_root
 
 # Bits of a coordinate, of the tie-break behind it, and of one histogram.
 _BITS, _STEP = 24, 12
@@ -40,12 +40,14 @@ def kd_shards(points: DataFrame, dimensions: list[str], n_shards: int) -> DataFr
     while leaves > 1:
         leaves -= leaves // 2
         rows = rows.checkpoint()
-        rows = _split(rows, dimensions, {d: span[d] or 1.0 for d in dimensions})
+        # A level has fewer nodes than there are shards.
+        rows = _split(rows, dimensions, {d: span[d] or 1.0 for d in dimensions}, few_nodes=n_shards <= BROADCAST_ROW_LIMIT)
     return rows.withColumnRenamed("_first", "shard").drop("_leaves")
 
 
-def _split(rows: DataFrame, dimensions: list[str], span: dict[str, float]) -> DataFrame:
-    """Split every node with more than one leaf in two."""
+def _split(rows: DataFrame, dimensions: list[str], span: dict[str, float], few_nodes: bool) -> DataFrame:
+    """Split every node with more than one leaf in two; ``few_nodes`` can be broadcast."""
+    sent = F.broadcast if few_nodes else lambda nodes: nodes
     low, high = (F.array(*(f(d) for d in dimensions)) for f in (F.min, F.max))
     nodes = rows.filter("_leaves > 1").groupBy("_first", "_leaves").agg(low.alias("low"), high.alias("high"), F.sum("size").alias("bytes"))
     widths = F.array(*((F.col("high")[i] - F.col("low")[i]) / F.lit(span[d]) for i, d in enumerate(dimensions)))
@@ -54,25 +56,25 @@ def _split(rows: DataFrame, dimensions: list[str], span: dict[str, float]) -> Da
         "_first", "widest", F.element_at("low", F.col("widest")).alias("low"), F.element_at("high", F.col("widest")).alias("high"),
         (F.col("bytes") * F.floor(F.col("_leaves") / 2) / F.col("_leaves")).alias("need"),
     )
-    nodes = broadcast_if_small(nodes.checkpoint())
+    nodes = nodes.checkpoint()
     at = (F.element_at(F.array(*dimensions), F.col("widest")) - F.col("low")) / F.greatest(F.col("high") - F.col("low"), F.lit(1e-9))
     key = F.shiftleft(F.floor(at * ((1 << _BITS) - 1)).cast("long"), _BITS) + F.shiftrightunsigned(F.col("tie"), 64 - _BITS)
-    keyed = rows.join(nodes.select("_first", "widest", "low", "high"), "_first").select("_first", "size", key.alias("key"))
+    keyed = rows.join(sent(nodes.select("_first", "widest", "low", "high")), "_first").select("_first", "size", key.alias("key"))
     keyed = keyed.groupBy("_first", "key").agg(F.sum("size").alias("size")).checkpoint()
     # Narrow down on the key where the bytes to the left reach what the left side needs.
     cuts = nodes.select("_first", "need", F.lit(0).cast("long").alias("prefix"))
     running = Window.partitionBy("_first").orderBy("prefix")
     for shift in range(2 * _BITS - _STEP, -1, -_STEP):
-        bins = keyed.join(cuts, "_first").filter(F.shiftright("key", shift + _STEP) == F.col("prefix"))
+        bins = keyed.join(sent(cuts), "_first").filter(F.shiftright("key", shift + _STEP) == F.col("prefix"))
         bins = bins.groupBy("_first", "need", F.shiftright("key", shift).alias("prefix")).agg(F.sum("size").alias("own"))
         bins = bins.withColumn("reached", F.sum("own").over(running)).withColumn("last", F.lead("prefix").over(running).isNull())
         reached = bins.filter((F.col("reached") >= F.col("need")) | F.col("last")).groupBy("_first").agg(
             F.min_by(F.struct("need", "reached", "own", "prefix"), "prefix").alias("b")
         )
-        cuts = reached.select("_first", (F.col("b.need") - F.col("b.reached") + F.col("b.own")).alias("need"), "b.prefix", "b.own").checkpoint()
+        cuts = reached.select("_first", (F.col("b.need") - F.col("b.reached") + F.col("b.own")).alias("need"), "b.prefix", "b.own")
     # The document on the border goes where it leaves the smaller error.
     cut = F.col("prefix") - F.when(F.col("need") * 2 < F.col("own"), 1).otherwise(0)
-    cuts = broadcast_if_small(nodes.drop("need").join(cuts.select("_first", cut.alias("cut")), "_first").checkpoint())
+    cuts = sent(nodes.drop("need").join(cuts.select("_first", cut.alias("cut")), "_first").checkpoint())
     left = F.floor(F.col("_leaves") / 2).cast("int")
     goes_left = key <= F.col("cut")
     whole = F.col("cut").isNull()
