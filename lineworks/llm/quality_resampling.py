@@ -1,10 +1,11 @@
 """Quality filtering by importance resampling.
 
 Two generative models over hashed n-grams, one of text labelled as good and one of
-the raw corpus, give each document the logarithm of their likelihood ratio. The
+all labelled text, give each document the logarithm of their likelihood ratio. The
 documents are then resampled by Gumbel top-k: random keys that favour likely good
-text, of which the k largest stay. Both models come from one pass over all
-documents; only their fixed-size table of ratios travels.
+text, of which the k largest stay. Documents without a label are no evidence, so a
+text is not rejected for being frequent and unlabelled. Both models come from one
+pass over the labelled documents; only their fixed-size tables of ratios travel.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ _SLICES = 64
 # A word this often in a row is one n-gram of its own, whatever the word.
 _REPEATS = 5
 _REPEATED = np.uint64(0x5DEECE66D5DEECE6)
-# An n-gram speaks against a document only if good text has it at least this many
-# standard errors, and e ** MARGIN times, less often than expected.
-ERRORS, MARGIN = 3.0, 2.0
+# An n-gram speaks against a document only if good text has it e ** MARGIN times less
+# often than expected, and chance would do that less than once in e ** CERTAINTY n-grams.
+CERTAINTY, MARGIN = 14.0, 2.0
 # Labelled documents used to fit; the number of documents scored has no limit.
 MAX_LABELS = 1_000_000
 
@@ -36,10 +37,12 @@ _KIND[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 
 
 def hashed_ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and document of each distinct n-gram: lower-cased words, runs of punctuation, repetition."""
-    none = np.zeros(0, np.int64)
+    """Buckets and document of each distinct n-gram: lower-cased words, runs of punctuation, repetition.
+
+    An n-gram has a bucket in each of two tables, which rarely shares both with another.
+    """
     if not len(data):
-        return none, none
+        return np.zeros((2, 0), np.int64), np.zeros(0, np.int64)
     kind = _KIND[data]
     new = np.zeros(len(data) + 1, bool)
     new[bounds] = True
@@ -57,8 +60,8 @@ def hashed_ngrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
         same &= word[:n] == word[i : i + n]
     grams = np.append(grams, np.full(same.sum(), _REPEATED))
     doc = np.append(doc, owner[:n][same])
-    key = np.unique(doc.astype(np.uint64) << np.uint64(BUCKET_BITS) | grams >> np.uint64(64 - BUCKET_BITS))
-    return (key & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64), (key >> np.uint64(BUCKET_BITS)).astype(np.int64)
+    key = np.unique(doc.astype(np.uint64) << np.uint64(2 * BUCKET_BITS) | grams >> np.uint64(64 - 2 * BUCKET_BITS)).astype(np.int64)
+    return np.stack([key >> BUCKET_BITS, key]) & ((1 << BUCKET_BITS) - 1), key >> 2 * BUCKET_BITS
 
 
 def _batch_ngrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -67,44 +70,48 @@ def _batch_ngrams(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield i, j, *hashed_ngrams(data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i])
 
 
-def log_ratios(docs: DataFrame, good_ids: np.ndarray) -> np.ndarray:
-    """Per n-gram bucket, the log of its frequency in good documents over that in all documents."""
+def _against(good: np.ndarray, bad: np.ndarray, share: float) -> np.ndarray:
+    """Log ratio of each bucket from its good and bad texts, 0 where they are no evidence against a text."""
+    n = good + bad
+    expected = n * share
+    ratio = np.log((good + 0.5) / (expected + 0.5)) + MARGIN
+    # The Chernoff bound on the chance of so few good texts among n.
+    surprise = good * np.log(np.maximum(good, 1) / np.maximum(expected, 1e-9)) + bad * np.log(np.maximum(bad, 1) / np.maximum(n - expected, 1e-9))
+    return np.where((good < expected) & (surprise >= CERTAINTY), np.minimum(ratio, 0), 0).astype(np.float32)
+
+
+def log_ratios(docs: DataFrame, good_ids: np.ndarray, bad_ids: np.ndarray) -> np.ndarray:
+    """Per table and n-gram bucket, the log of its frequency in good documents over that in good and bad ones."""
+    share = len(good_ids) / max(len(good_ids) + len(bad_ids), 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
-        totals = np.zeros(2, np.int64)
+        counts = np.zeros((2, 2, 1 << BUCKET_BITS), np.int32)
         for batch in batches:
-            good = np.isin(batch["doc_id"].fill_null(-1).to_numpy(), good_ids)
-            totals += [len(good), good.sum()]
-            for i, j, buckets, doc in _batch_ngrams(batch["text"]):
-                counts[0] += np.bincount(buckets, minlength=1 << BUCKET_BITS).astype(np.int32)
-                counts[1] += np.bincount(buckets[good[i:j][doc]], minlength=1 << BUCKET_BITS).astype(np.int32)
-        parts = counts.reshape(2, _SLICES, -1).transpose(1, 0, 2)
+            ids = batch["doc_id"].fill_null(-1).to_numpy()
+            for kind, chosen in enumerate((good_ids, bad_ids)):
+                for _, _, buckets, _ in _batch_ngrams(batch["text"].filter(pa.array(np.isin(ids, chosen)))):
+                    for table in range(2):
+                        np.add.at(counts[kind, table], buckets[table], 1)
+        parts = counts.reshape(2, 2, _SLICES, -1).transpose(2, 0, 1, 3)
         yield pa.RecordBatch.from_pydict({
             "slice": pa.array(range(_SLICES), pa.int32()), "counts": pa.array([p.tobytes() for p in parts], pa.binary()),
-            "n": pa.array([totals[0]] * _SLICES, pa.int64()), "n_good": pa.array([totals[1]] * _SLICES, pa.int64()),
         })
 
     def merge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, n, n_good, at = 0, 0, 0, None
+        total, at = 0, None
         for part in parts:
-            for slice_, counts, a, b in zip(*(part[c].to_pylist() for c in ("slice", "counts", "n", "n_good"))):
-                total, n, n_good, at = total + np.frombuffer(counts, np.int32).astype(np.int64), n + a, n_good + b, slice_
-        raw, good = total.reshape(2, -1)
-        share = n_good / max(n, 1)
-        expected = raw * share
-        ratio = np.log((good + 0.5) / (expected + 0.5)) + MARGIN
-        rare = expected - good >= ERRORS * np.sqrt(expected * (1 - share) + 0.2)
-        ratio = np.where(rare, np.minimum(ratio, 0), 0).astype(np.float32)
+            for at, counts in zip(part["slice"].to_pylist(), part["counts"].to_pylist()):
+                total = total + np.frombuffer(counts, np.int32).astype(np.int64)
+        ratio = _against(*total.reshape(2, -1), share)
         yield pa.RecordBatch.from_pydict({"slice": pa.array([at], pa.int32()), "ratios": pa.array([ratio.tobytes()], pa.binary())})
 
     counted = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = counted.mapInArrow(count, "slice int, counts binary, n long, n_good long")
-    merged = counted.groupBy("slice").applyInArrow(merge, "slice int, ratios binary").collect()  # 4 MB at any size
-    ratios = np.zeros((_SLICES, (1 << BUCKET_BITS) // _SLICES), np.float32)
+    counted = counted.mapInArrow(count, "slice int, counts binary")
+    merged = counted.groupBy("slice").applyInArrow(merge, "slice int, ratios binary").collect()  # 8 MB at any size
+    ratios = np.zeros((2, _SLICES, (1 << BUCKET_BITS) // _SLICES), np.float32)
     for row in merged:
-        ratios[row["slice"]] = np.frombuffer(row["ratios"], np.float32)
-    return ratios.ravel()
+        ratios[:, row["slice"]] = np.frombuffer(row["ratios"], np.float32).reshape(2, -1)
+    return ratios.reshape(2, -1)
 
 
 def log_weight(text: Column, ratios: np.ndarray) -> Column:
@@ -114,7 +121,7 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
         for i, j, buckets, doc in _batch_ngrams(texts):
-            out[i:j] = np.bincount(doc, ratios[buckets], minlength=j - i)
+            out[i:j] = np.bincount(doc, ratios[0][buckets[0]], minlength=j - i)
         return pa.array(out)
 
     return weigh(F.coalesce(text, F.lit("")))
@@ -156,9 +163,12 @@ def sampling(docs: DataFrame, labels: DataFrame, temperature: float = 0.05, seed
     share = min(1.0, 0.99 * MAX_LABELS / max(labels.count(), 1))
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed + 1)), 11) / F.lit(float(1 << 53))
     labels = labels.filter(chance < share).checkpoint()
-    good_ids = np.sort(np.array([r["doc_id"] for r in labels.filter("good").toLocalIterator()], np.int64))
-    weight = log_weight(F.col("text"), log_ratios(docs, good_ids))
     doc_id = F.col("doc_id").cast("long")
+    # Copies of a text are one piece of evidence.
+    texts = docs.select(doc_id.alias("doc_id"), F.xxhash64("text").alias("digest")).join(labels, "doc_id")
+    fitted = texts.groupBy("digest", "good").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "good").toArrow()  # MAX_LABELS rows at most
+    ids, good = fitted["doc_id"].to_numpy(), fitted["good"].to_numpy()
+    weight = log_weight(F.col("text"), log_ratios(docs, np.sort(ids[good]), np.sort(ids[~good])))
     weights = docs.select(doc_id.alias("doc_id"), weight.alias("log_weight")).checkpoint()
     noise = F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) / F.lit(float(1 << 53)) + F.lit(2.0**-54)
     key = lambda log_weight: log_weight / F.lit(temperature) - F.log(-F.log(noise))

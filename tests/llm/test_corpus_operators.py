@@ -200,6 +200,18 @@ def test_quality_sampling_rejects_unlabelled_bad_text(spark, empty):
     assert quality_resampling.resample(empty, labels).columns == empty.columns
 
 
+def test_quality_sampling_keeps_unlabelled_copies(spark):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
+    texts = [" ".join(rng.choices(vocabulary, k=50)) for _ in range(600)]
+    made = [(i, t + " zzyzx" * (i % 4 == 0)) for i, t in enumerate(texts)]  # a made-up insult
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    copied = " ".join(f"copied{i}" for i in range(60))
+    docs = spark.createDataFrame(made + [(i, copied) for i in range(1000, 1100)], "doc_id long, text string")
+    kept = {r.doc_id for r in quality_resampling.resample(docs, labels).select("doc_id").collect()}
+    assert kept == {i for i in range(600) if i % 4} | set(range(1000, 1100))
+
+
 def test_tiling_finds_whole_and_reordered_items(spark, docs, empty):
     rng = random.Random(5)
     item = ["".join(rng.choices("klmnoé", k=6)) for _ in range(30)]
