@@ -121,7 +121,8 @@ def log_weight(text: Column, ratios: np.ndarray) -> Column:
     def weigh(texts: pa.Array) -> pa.Array:
         out = np.zeros(len(texts))
         for i, j, buckets, doc in _batch_ngrams(texts):
-            out[i:j] = np.bincount(doc, ratios[0][buckets[0]], minlength=j - i)
+            # Only what both tables hold against an n-gram counts.
+            out[i:j] = np.bincount(doc, np.maximum(ratios[0][buckets[0]], ratios[1][buckets[1]]), minlength=j - i)
         return pa.array(out)
 
     return weigh(F.coalesce(text, F.lit("")))

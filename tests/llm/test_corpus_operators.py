@@ -200,7 +200,7 @@ def test_quality_sampling_rejects_unlabelled_bad_text(spark, empty):
     assert quality_resampling.resample(empty, labels).columns == empty.columns
 
 
-def test_quality_sampling_keeps_unlabelled_copies(spark):
+def test_quality_sampling_keeps_unlabelled_copies_and_long_texts(spark):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
     texts = [" ".join(rng.choices(vocabulary, k=50)) for _ in range(600)]
@@ -208,8 +208,11 @@ def test_quality_sampling_keeps_unlabelled_copies(spark):
     labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
     copied = " ".join(f"copied{i}" for i in range(60))
     docs = spark.createDataFrame(made + [(i, copied) for i in range(1000, 1100)], "doc_id long, text string")
+    # Clean texts of up to 2,000,000 different words, none of them in a labelled text.
+    sizes = spark.createDataFrame([(2000 + i, 10**i) for i in range(1, 7)] + [(2007, 2 * 10**6)], "doc_id long, n long")
+    docs = docs.unionAll(sizes.selectExpr("doc_id", "concat_ws(' ', transform(sequence(1, n), x -> concat('w', x)))"))
     kept = {r.doc_id for r in quality_resampling.resample(docs, labels).select("doc_id").collect()}
-    assert kept == {i for i in range(600) if i % 4} | set(range(1000, 1100))
+    assert kept == {i for i in range(600) if i % 4} | set(range(1000, 1100)) | set(range(2001, 2008))
 
 
 def test_tiling_finds_whole_and_reordered_items(spark, docs, empty):
