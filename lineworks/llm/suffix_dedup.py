@@ -1,6 +1,7 @@
 """Removal of long strings that an earlier document holds, by merging Burrows-Wheeler transforms.
 
-Which texts have to meet is decided first. Every string of the least length is
+Of equal texts only the first takes part; the others are repeated as a whole. Which
+texts have to meet is decided first. Every string of the least length is
 represented by a shorter one inside it, its minimizer; where minimizers recur, the
 text around them is sent to a group. In a group, the texts are divided into shards,
 each shard's suffixes are sorted once, and the shards' transforms are merged: the
@@ -229,28 +230,34 @@ def _find_repeats(length: int):
     return find
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, bounds = text_buffer(batch["text"])
-        starts, owner = flat_lists(batch["starts"])
-        ends, _ = flat_lists(batch["ends"])
-        # Ranges of another document whose row has the same hash are not this one's.
-        own_id = flat_lists(batch["docs"])[0] == batch["doc_id"].to_numpy()[owner]
-        starts, ends, owner = starts[own_id], ends[own_id], owner[own_id]
-        for i, j in pieces(bounds):
-            x, own = data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]
-            a, b = np.searchsorted(owner, [i, j])
-            base = own[owner[a:b] - i]
-            gone = mark(len(x), (base + starts[a:b]).astype(np.int64), (base + ends[a:b]).astype(np.int64))
-            edge = np.zeros(len(x) + 1, bool)
-            edge[own] = True
-            opens = gone & (edge[:-1] | ~np.append(False, gone[:-1])) if len(x) else gone
-            total = lambda flags: np.diff(np.append(0, np.cumsum(flags))[own])
-            offsets = np.append(0, np.cumsum(~gone))[own].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch["id"].slice(i, j - i), pa.array(np.diff(own)), pa.array(total(gone)), pa.array(total(opens)),
-                pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(offsets), pa.py_buffer(x[~gone])]),
-            ], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+def _cut(length: int):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = text_buffer(batch["text"])
+            starts, owner = flat_lists(batch["starts"])
+            ends, _ = flat_lists(batch["ends"])
+            # Ranges of another document whose row has the same hash are not this one's.
+            own_id = flat_lists(batch["docs"])[0] == batch["doc_id"].to_numpy()[owner]
+            starts, ends, owner = starts[own_id], ends[own_id], owner[own_id]
+            firsts, holder = flat_lists(batch["firsts"])
+            copy = np.diff(bounds) >= length
+            copy[holder[firsts == batch["doc_id"].to_numpy()[holder]]] = False
+            for i, j in pieces(bounds):
+                x, own = data[bounds[i] : bounds[j]], bounds[i : j + 1] - bounds[i]
+                a, b = np.searchsorted(owner, [i, j])
+                base = own[owner[a:b] - i]
+                gone = mark(len(x), (base + starts[a:b]).astype(np.int64), (base + ends[a:b]).astype(np.int64)) | np.repeat(copy[i:j], np.diff(own))
+                edge = np.zeros(len(x) + 1, bool)
+                edge[own] = True
+                opens = gone & (edge[:-1] | ~np.append(False, gone[:-1])) if len(x) else gone
+                total = lambda flags: np.diff(np.append(0, np.cumsum(flags))[own])
+                offsets = np.append(0, np.cumsum(~gone))[own].astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    batch["id"].slice(i, j - i), pa.array(np.diff(own)), pa.array(total(gone)), pa.array(total(opens)),
+                    pa.Array.from_buffers(pa.binary(), j - i, [None, pa.py_buffer(offsets), pa.py_buffer(x[~gone])]),
+                ], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+
+    return cut
 
 
 def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
@@ -264,24 +271,33 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     text, doc_id = F.coalesce(F.col("text"), F.lit("")), F.col("doc_id").cast("long")
+    row = F.xxhash64("doc_id", "digest")
     texts = docs.select(
-        doc_id.alias("id"), F.coalesce(doc_id, F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64(doc_id, text).alias("row"), text.alias("text")
+        doc_id.alias("id"), F.coalesce(doc_id, F.lit((1 << 63) - 1)).alias("doc_id"), F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text")
     )
+    firsts = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).select("doc_id", row.alias("row"))
+    texts = texts.select("id", "doc_id", row.alias("row"), "text")
     slices = slices_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    sent = texts.select("row", "text").mapInArrow(_send_seeds(length, slices), "slice int, keys binary, docs binary, places binary")
+    # All three joins take the same columns of the texts by the same key, so one shuffle serves them.
+    distinct = texts.join(firsts.select("row").hint("shuffle_hash"), "row", "left_semi")
+    sent = distinct.mapInArrow(_send_seeds(length, slices), "slice int, keys binary, docs binary, places binary")
     seeds = sent.groupBy("slice").applyInArrow(_shared_seeds, "row long, places array<int>, groups array<long>")
     seeds = seeds.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("groups")).alias("groups"))
-    # Both joins take the same columns of the texts by the same key, so one shuffle serves both.
     passages = texts.join(seeds, "row").mapInArrow(
         _send_passages(length), "group long, doc_id long, row long, start int, body binary"
     )
     repeats = passages.repartition("group").sortWithinPartitions("group").mapInArrow(
         _find_repeats(length), "doc_id long, row long, starts array<int>, ends array<int>"
     )
+    none = F.array().cast("array<int>")
+    found = repeats.withColumn("first", F.lit(None).cast("long")).unionAll(
+        firsts.select("doc_id", "row", none.alias("starts"), none.alias("ends"), F.col("doc_id").alias("first"))
+    )
     owners = F.flatten(F.collect_list(F.transform("starts", lambda _: F.col("doc_id")))).alias("docs")
-    removed = repeats.groupBy("row").agg(
-        owners, F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends")
+    removed = found.groupBy("row").agg(
+        owners, F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"),
+        F.collect_list("first").alias("firsts"),
     )
     return texts.join(removed, "row", "left").mapInArrow(
-        _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+        _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -170,6 +170,28 @@ def test_repeated_strings_match_brute_force(docs, rows, empty, length):
     assert suffix_dedup.remove_earlier_strings(empty).count() == 0
 
 
+def test_copies_of_a_text_are_not_gathered_in_one_task(monkeypatch, spark):
+    find_repeats = suffix_dedup._find_repeats
+
+    def few_passages(length):
+        find = find_repeats(length)
+
+        def checked(batches):
+            batches = list(batches)
+            assert sum(b.num_rows for b in batches) <= 10
+            return find(iter(batches))
+
+        return checked
+
+    monkeypatch.setattr(suffix_dedup, "_find_repeats", few_passages)
+    text, short = " ".join(f"copied{i}" for i in range(30)), "too short to count"
+    made = [(i, text) for i in range(5, 400)] + [(5, text), (None, text), (None, text), (3, "x" + text[:80]), (500, short), (501, short)]
+    got = suffix_dedup.remove_earlier_strings(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    kept = sorted((r.doc_id or 999, r.n_spans, bytes(r.kept).decode()) for r in got)
+    first = [(3, 0, "x" + text[:80]), (5, 1, text[80:]), (5, 1, text[80:])]
+    assert kept == first + [(i, 1, "") for i in range(6, 400)] + [(500, 0, short), (501, 0, short), (999, 1, ""), (999, 1, "")]
+
+
 def test_merged_transforms_find_strings_across_shards(monkeypatch):
     monkeypatch.setattr(suffix_dedup, "_SHARD_BYTES", 300)
     rng = random.Random(1)
