@@ -2,9 +2,9 @@
 
 A passage is a window of consecutive words. Each window is represented by one
 shorter word run inside it, its minimizer, which equal windows choose alike; a
-window can only repeat if its minimizer does. First, every task sketches its
-minimizers, and the sketches are merged into count-min tables, one for each slice
-of the hash space. Their counts are never too low, so windows whose minimizer is
+window can only repeat if its minimizer does. First, the minimizers of
+all tasks are gathered by slices of the hash space and counted in a count-min table
+for each slice. Their counts are never too low, so windows whose minimizer is
 counted once are settled. Second, the other windows are grouped exactly.
 
 Runs that already repeat within a task's batch are marked there, and only one of
