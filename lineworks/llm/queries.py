@@ -1,16 +1,16 @@
-"""Corpus jobs bound to the tables of a data folder: ``documents``, ``labels``, ``benchmark``, ``pages``."""
+"""Corpus jobs bound to the tables of a data folder: ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings``."""
 
 from __future__ import annotations
 
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.llm import (
-    decontamination, digest_index, host_trust, kd_sharding, near_duplicates, quality_resampling, repeated_passages, source_mixing,
-    suffix_dedup, token_counts,
+    decontamination, digest_index, host_trust, kd_sharding, near_duplicates, quality_resampling, quality_rules, repeated_passages,
+    source_mixing, suffix_dedup, token_counts, vector_clusters,
 )
 from lineworks.session import checkpoint_root
 from lineworks.sources.tables import read_table
@@ -51,7 +51,7 @@ def balanced_shards(spark: SparkSession, sf_dir: str, n_shards: int = 8) -> Data
     """Shards of near equal bytes, along the metadata of documents."""
     placed = kd_sharding.shard_documents(read_table(spark, sf_dir, "documents"), n_shards)
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("int").alias("slot"),
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
 
@@ -103,3 +103,23 @@ def repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes of each document that lie in a 50-byte string of an earlier one, and what stays."""
     clean = suffix_dedup.remove_earlier_strings(read_table(spark, sf_dir, "documents"), length=50)
     return clean.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_groups(spark: SparkSession, sf_dir: str, k: int = 40, rounds: int = 5) -> DataFrame:
+    """Cluster of every embedding and its squared distance from the centroid, with the sums over cluster and all."""
+    found = vector_clusters.cluster_vectors(read_table(spark, sf_dir, "embeddings"), k, rounds)
+    total = F.sum("inertia").over(Window.partitionBy())  # a row per cluster
+    centroids = found.centroids.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), total.alias("inertia"), F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    )
+    return found.vectors.join(F.broadcast(centroids), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measures of every document and whether it passes the quality rules."""
+    judged = quality_rules.judge(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return judged.select(
+        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed"
+    )
