@@ -53,7 +53,8 @@ def expand_counts(counts: DataFrame, word: str = "word", n: str = "n", chunk: in
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """File system of ``path``, the path as an object of that system, and Spark's Java gateway."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -69,23 +70,26 @@ def write_single_text_file(spark: SparkSession, text_rows: DataFrame, path: str,
     """
     staging = f"{path}._staging-{uuid.uuid4().hex}"
     _without_final_lf(text_rows).coalesce(1).write.mode("errorifexists").text(staging)
-    fs, target, jvm = _hadoop_fs(spark, path)
+    fs, target, jvm = hadoop_fs(spark, path)
     staged = jvm.org.apache.hadoop.fs.Path(staging)
     parts = [s.getPath() for s in fs.listStatus(staged) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
     if fs.exists(target) and not replace:
         raise FileExistsError(path)
-    # FileContext.rename with OVERWRITE replaces the target in one step.
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        target.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    rename_opts = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    rename_opts[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(parts[0], target, rename_opts)
+    move_onto(spark, parts[0].toString(), path)
     fs.delete(staged, True)
 
 
+def move_onto(spark: SparkSession, source: str, path: str) -> None:
+    """Move a file onto ``path``, replacing what is there in one step."""
+    _, target, jvm = hadoop_fs(spark, path)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(jvm.org.apache.hadoop.fs.Path(source), target, options)
+
+
 def _without_final_lf(text_rows: DataFrame, col: str | None = None) -> DataFrame:
     """Drop one final LF of a text column; the text writer ends every row with one."""
     col = col or text_rows.columns[0]
@@ -104,7 +108,7 @@ def write_kml_shards(spark: SparkSession, documents: DataFrame, path: str) -> No
     """
     docs = _without_final_lf(documents.select("shard", "kml"), "kml")
     docs.repartition("shard").write.mode("errorifexists").partitionBy("shard").text(path)
-    fs, root, jvm = _hadoop_fs(spark, path)
+    fs, root, jvm = hadoop_fs(spark, path)
     for shard_dir in fs.listStatus(root):
         if not shard_dir.isDirectory():
             continue

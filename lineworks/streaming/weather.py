@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from lineworks.operators.upsert import table_exists
+from lineworks.operators.upsert import merge_rows
 from lineworks.plans.weather import merge_weather_batch
 from lineworks.sources.weather import parse_weather_lines
 from lineworks.streaming.common import landing_stream, run
@@ -42,29 +42,15 @@ def extremes_batch(target: str, quarantine: str):
 
 
 def merge_extremes(per_year: DataFrame, target: str) -> None:
-    """Merge (year, max, min) rows into the extremes table by taking max and min per year.
+    """Merge (year, max, min) rows into the extremes table by taking max and min per year."""
 
-    The table is partitioned by year (as ``y<year>``, so partition values stay
-    text when read back); only the years in the batch are read and
-    rewritten, and dynamic partition overwrite swaps them in at commit, so a
-    failed write leaves the previous rows in place for the replay.
-    """
-    spark = per_year.sparkSession
-    rows = per_year.select("year", "max_temperature", "min_temperature")
-    if table_exists(spark, target):
-        touched = rows.select(F.concat(F.lit("y"), F.col("year")).alias("year_part"))
-        current = spark.read.parquet(target).join(F.broadcast(touched), "year_part", "left_semi")
-        rows = current.select("year", "max_temperature", "min_temperature").unionByName(rows)
-    folded = rows.groupBy("year").agg(
-        F.max("max_temperature").alias("max_temperature"), F.min("min_temperature").alias("min_temperature")
-    ).withColumn("year_part", F.concat(F.lit("y"), F.col("year"))).checkpoint()
-    (
-        folded.repartition("year_part")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year_part")
-        .parquet(target)
-    )
+    def widest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("year").agg(
+            F.max("max_temperature").alias("max_temperature"), F.min("min_temperature").alias("min_temperature")
+        )
+
+    # A prefix keeps partition values text when they are read back.
+    merge_rows(per_year, target, F.concat(F.lit("y"), F.col("year")), "year_part", widest)
 
 
 def start_temperature_extremes(

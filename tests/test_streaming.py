@@ -3,6 +3,10 @@
 import datetime
 import os
 
+import pytest
+
+from lineworks.operators import upsert
+from lineworks.operators.upsert import read_merged
 from lineworks.streaming import incidents as SI
 from lineworks.streaming import text as ST
 
@@ -65,7 +69,7 @@ def test_batch_steps_survive_replays(spark, out_dir):
     step = extremes_batch(target, quarantine)
     for batch, batch_id in ((b0, 0), (b1, 1), (b1, 1), (b0, 0)):
         step(batch, batch_id)
-    got = sorted((r.year, r.max_temperature, r.min_temperature) for r in spark.read.parquet(target).collect())
+    got = sorted((r.year, r.max_temperature, r.min_temperature) for r in read_merged(spark, target).collect())
     assert got == [("1990", 100, -50), ("1991", 7, 7)]
     assert spark.read.parquet(quarantine).count() == 1
 
@@ -79,3 +83,21 @@ def test_batch_steps_survive_replays(spark, out_dir):
         step(batch, batch_id)
     rows = spark.read.parquet(alerts).collect()
     assert [(r.ccr, r.ingested_at) for r in rows] == [("c1", T0)]
+
+
+def test_stream_restarts_after_a_merge_that_stopped_before_the_switch(spark, out_dir, monkeypatch):
+    landing, ckpt, target = (os.path.join(out_dir, n) for n in ("landing", "ckpt", "counts"))
+    schema = "line_id bigint, path string, line_no bigint, line string, ingested_at timestamp_ntz"
+    land(spark, landing, [(1, "/a", 1, "to be or not", T0), (2, "/a", 2, "gone", T0)], schema)
+    ST.start_word_count(spark, landing, ckpt, target).awaitTermination()
+    land(spark, landing, [(3, "/a", 3, "to be", T0)], schema)
+
+    def stop(*_):
+        raise RuntimeError("stands for a crash")
+
+    with monkeypatch.context() as m:
+        m.setattr(upsert, "_switch", stop)
+        with pytest.raises(Exception):
+            ST.start_word_count(spark, landing, ckpt, target).awaitTermination()
+    ST.start_word_count(spark, landing, ckpt, target).awaitTermination()
+    assert {r.word: r.n for r in read_merged(spark, target).collect()} == {"to": 2, "be": 2, "or": 1, "not": 1, "gone": 1}
