@@ -204,3 +204,18 @@ def offenses_by_warmth(reports: DataFrame, daily_maximum: DataFrame) -> DataFram
     return grid.join(counts, ["offense", "band_c"], "left").select(
         "offense", "band_c", "n_days", n.alias("n_incidents"), (n / F.col("n_days")).alias("incidents_per_day")
     )
+
+
+def incident_summary(records: DataFrame) -> DataFrame:
+    """Rows and distinct reports by offense, zone and month, with every subtotal and the total.
+
+    ``level`` names the columns that a row is broken down by; ``total`` is none of them. Reports
+    are counted once per row of the result, however often they were delivered.
+    """
+    by = ["offense", "zone", "month"]
+    rows = records.where(is_ok()).select("offense", "zone", F.trunc("reported", "month").alias("month"), F.when(F.col("ccr") != "", F.col("ccr")).alias("ccr"))
+    # One row per report first: the subtotals then carry counts instead of rows.
+    rows = rows.groupBy(*by, "ccr").agg(F.count("*").alias("n"))
+    parts = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in by])
+    summary = rows.cube(*by).agg(parts.alias("parts"), F.sum("n").alias("n_rows"), F.count_distinct("ccr").alias("n_reports"))
+    return summary.select(F.when(F.col("parts") == "", "total").otherwise(F.col("parts")).alias("level"), *by, "n_rows", "n_reports")

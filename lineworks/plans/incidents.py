@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.functions.kml import area
+from lineworks.operators import history
 from lineworks.operators import incidents as I
 from lineworks.operators import kml as K
 from lineworks.operators import spatial as S
 from lineworks.operators import weather as W
+from lineworks.operators.asof import asof_join
+from lineworks.operators.hotspots import cluster_outlines, emerging_hotspots
 from lineworks.operators.upsert import merge_into
 from lineworks.sinks.text import write_key_value_text, write_kml_shards, write_single_text_file, write_table
 from lineworks.sources.incidents import parse_incident_lines
@@ -224,3 +228,42 @@ def offense_temperature_job(spark: SparkSession, data_dir: str, station_name: st
     here = W.readings_at(readings, read_table(spark, data_dir, "stations"), station_name)
     daily = here.groupBy(F.to_date("observed_at").alias("day")).agg(F.max("temperature").alias("temperature"))
     return I.offenses_by_warmth(I.curated_incidents(_records(spark, data_dir)), daily)
+
+
+def incident_weather_job(
+    spark: SparkSession, data_dir: str, station_name: str = "GREYHAVEN REGIONAL FIELD", time_zone: str = "America/New_York"
+) -> DataFrame:
+    """Each report with the air temperature that held when it was made: the latest valid reading at ``station_name``.
+
+    Report times are local to ``time_zone``; of a time that occurs twice in autumn the first is meant.
+    """
+    reports = I.curated_incidents(_records(spark, data_dir)).where(F.col("reported").isNotNull())
+    reports = reports.select("ccr", "offense", F.convert_timezone(F.lit(time_zone), F.lit("UTC"), "reported").alias("reported_utc"))
+    readings = W.readings_at(parse_weather_lines(read_table(spark, data_dir, "weather_lines")), read_table(spark, data_dir, "stations"), station_name)
+    joined = asof_join(reports, "reported_utc", readings.select("observed_at", "temperature"), "observed_at")
+    return joined.select("ccr", "offense", "reported_utc", "state.observed_at", "state.temperature")
+
+
+def incident_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents by offense, zone and month, with every subtotal and the total."""
+    return I.incident_summary(_records(spark, data_dir))
+
+
+def incident_report_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each report and when it was current; ``history.merge_history`` keeps the same as a table."""
+    return history.report_history(_records(spark, data_dir))
+
+
+def emerging_hotspots_job(spark: SparkSession, data_dir: str, min_z: float = 1.96) -> DataFrame:
+    """Squares and months with significantly more incidents around them than the average."""
+    return emerging_hotspots(I.curated_incidents(_records(spark, data_dir)), min_z)
+
+
+def assault_areas_kml_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Outlines of assault hotspots; with ``output``, also one .kml file with an area for each."""
+    areas = cluster_outlines(_records(spark, data_dir))
+    if output is not None:
+        areas = areas.checkpoint()
+        blocks = areas.select(F.col("outline").alias("coords"), area("outline", "assaults", "assaults").alias("placemark"))
+        write_single_text_file(spark, K.kml_documents(blocks).select("kml"), output)
+    return areas

@@ -219,3 +219,47 @@ o AS (SELECT offense, band_c, count(*) AS n FROM i JOIN d USING (day) GROUP BY 1
 SELECT offense, band_c, n_days, coalesce(n, 0) AS n_incidents, coalesce(n, 0) / n_days AS incidents_per_day
 FROM (SELECT DISTINCT offense FROM o) CROSS JOIN b LEFT JOIN o USING (offense, band_c)
 """
+
+INCIDENT_SUMMARY_SQL = PARSED_INCIDENTS + """
+, r AS (SELECT offense, zone, CAST(date_trunc('month', reported) AS DATE) AS month, nullif(ccr, '') AS ccr FROM ok)
+SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(offense) = 0 THEN 'offense' END, CASE WHEN grouping(zone) = 0 THEN 'zone' END,
+                                 CASE WHEN grouping(month) = 0 THEN 'month' END), ''), 'total') AS level,
+       offense, zone, month, count(*) AS n_rows, count(DISTINCT ccr) AS n_reports
+FROM r GROUP BY CUBE (offense, zone, month) HAVING count(*) > 0
+"""
+
+INCIDENT_REPORT_HISTORY_SQL = PARSED_INCIDENTS + """
+, d AS (
+  SELECT ccr, ingested_at, max(line) AS line, arg_max((x, y, reported, offense, lat, lon), line) AS r
+  FROM ok WHERE ccr <> '' GROUP BY ccr, ingested_at
+), v AS (SELECT *, lag(line) OVER (PARTITION BY ccr ORDER BY ingested_at) AS before FROM d)
+SELECT ccr, ingested_at AS valid_from, lead(ingested_at) OVER (PARTITION BY ccr ORDER BY ingested_at) AS valid_to,
+       r[1] AS x, r[2] AS y, r[3] AS reported, r[4] AS offense, r[5] AS lat, r[6] AS lon
+FROM v WHERE before IS NULL OR before <> line
+"""
+
+OFFENSE_BURSTS_SQL = PARSED_INCIDENTS + """
+, d AS (SELECT DISTINCT ccr, offense, zone, reported FROM ok WHERE reported IS NOT NULL AND ccr <> '' AND zone IS NOT NULL),
+g AS (
+  SELECT *, coalesce(CAST(reported - lag(reported) OVER w > INTERVAL 2 HOUR AS INTEGER), 1) AS new FROM d
+  WINDOW w AS (PARTITION BY offense, zone ORDER BY reported, ccr)
+), b AS (SELECT *, sum(new) OVER (PARTITION BY offense, zone ORDER BY reported, ccr ROWS UNBOUNDED PRECEDING) AS burst FROM g)
+SELECT offense, zone, min(reported) AS started_at, max(reported) AS ended_at, count(*) AS n_reports
+FROM b GROUP BY offense, zone, burst HAVING count(*) > 1
+"""
+
+EMERGING_HOTSPOTS_SQL = f"""
+WITH r AS ({CURRENT_REPORTS}),
+k AS (
+  SELECT CAST(floor(x / 500) AS BIGINT) AS cx, CAST(floor(y / 500) AS BIGINT) AS cy, year(reported) * 12 + month(reported) - 1 AS m
+  FROM r WHERE reported IS NOT NULL AND x <> 0 AND y <> 0
+), grid AS (
+  SELECT cx, cy, m FROM (SELECT DISTINCT cx, cy FROM k), (SELECT unnest(range(min(m), max(m) + 1)) AS m FROM k)
+), counted AS (SELECT g.*, count(k.m) AS n FROM grid g LEFT JOIN k USING (cx, cy, m) GROUP BY ALL),
+city AS (SELECT count(*) AS c, avg(n) AS mean, stddev_pop(n) AS d FROM counted),
+near AS (
+  SELECT a.cx, a.cy, a.m, a.n, count(*) AS k, sum(b.n) AS s FROM counted a JOIN counted b
+  ON b.cx BETWEEN a.cx - 1 AND a.cx + 1 AND b.cy BETWEEN a.cy - 1 AND a.cy + 1 AND b.m BETWEEN a.m - 1 AND a.m + 1 GROUP BY ALL
+), scored AS (SELECT *, (s - mean * k) / nullif(d * sqrt((c * k - k * k) / (c - 1.0)), 0) AS z FROM near, city)
+SELECT cx AS cell_x, cy AS cell_y, make_date(m // 12, m % 12 + 1, 1) AS month, n, z FROM scored WHERE z > 1.96
+"""

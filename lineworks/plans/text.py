@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import word_tokens
 from lineworks.operators import approx as A
+from lineworks.operators import search
 from lineworks.operators import text as T
 from lineworks.sinks.text import expand_counts, write_key_value_text, write_pair_text
 from lineworks.sources.tables import read_table
@@ -230,3 +231,13 @@ def ranked_file_search_job(spark: SparkSession, data_dir: str, top: int = 10) ->
 def word_collocations_job(spark: SparkSession, data_dir: str, min_n: int = 5) -> DataFrame:
     """Neighbouring words that stand together more often than chance would have it."""
     return T.word_collocations(_lines(spark, data_dir), min_n)
+
+
+def phrase_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every requested phrase, the lines that hold its words side by side, ignoring case."""
+    return search.phrase_search(search.word_positions(_lines(spark, data_dir)), read_table(spark, data_dir, "search_terms"))
+
+
+def spelling_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every searched word, the corpus words one typing error away."""
+    return search.spelling_suggestions(T.case_folded_word_frequency(_lines(spark, data_dir)), read_table(spark, data_dir, "search_terms"))

@@ -186,3 +186,25 @@ s AS (
 SELECT first, second, n, ln(CAST(n AS DOUBLE) * total / (CAST(n1 AS DOUBLE) * n2)) AS pmi
 FROM s WHERE n >= 5 AND CAST(n AS DOUBLE) * total > CAST(n1 AS DOUBLE) * n2
 """
+
+REQUESTED_WORDS = CLEAN_LINES + """
+, asked AS (
+  SELECT DISTINCT regexp_extract_all(lower(regexp_replace(term, '[^A-Za-z0-9_]+', ' ', 'g')), '[a-z0-9_]+') AS words FROM search_terms
+  WHERE regexp_matches(term, '[A-Za-z0-9_]')
+)
+"""
+
+PHRASE_SEARCH_SQL = REQUESTED_WORDS + """
+, lw AS (SELECT line_id, list_transform(regexp_extract_all(line, '[A-Za-z0-9_]+'), lambda w: lower(w)) AS ws FROM clean),
+starts AS (SELECT line_id, ws, unnest(range(1, len(ws) + 1)) AS i FROM lw),
+firsts AS (SELECT line_id, ws, i, ws[i] AS word FROM starts)
+SELECT array_to_string(words, ' ') AS phrase, line_id, count(*) AS n
+FROM firsts JOIN asked ON word = words[1] AND ws[i:i + len(words) - 1] = words GROUP BY ALL
+"""
+
+SPELLING_SUGGESTIONS_SQL = REQUESTED_WORDS + """
+, searched AS (SELECT DISTINCT unnest(words) AS searched FROM asked),
+corpus AS (SELECT lower(word) AS suggestion, count(*) AS n FROM (SELECT unnest(regexp_extract_all(line, '[A-Za-z0-9_]+')) AS word FROM clean) GROUP BY 1)
+SELECT searched, suggestion, n FROM searched JOIN corpus
+ON abs(length(searched) - length(suggestion)) <= 1 AND levenshtein(searched, suggestion) = 1
+"""

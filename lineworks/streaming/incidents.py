@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from lineworks.functions import incidents as I
+from lineworks.operators.history import merge_bursts
 from lineworks.operators.incidents import incidents_by_offense, incidents_within_radius
 from lineworks.operators.kml import kml_documents, kml_placemarks
 from lineworks.operators.upsert import table_exists
@@ -131,3 +132,15 @@ def start_hourly_windows(
     records = parse_incident_lines(landing_stream(spark, landing, INCIDENT_LINES_SCHEMA, files_per_batch))
     writer = hourly_window_stream(records, lateness).writeStream.format("parquet").option("path", target)
     return run(writer.outputMode("append"), checkpoint, catch_up)
+
+
+def start_offense_bursts(
+    spark: SparkSession, landing: str, checkpoint: str, target: str, quiet_minutes: int = 120, catch_up: bool = True, files_per_batch: int | None = None
+) -> StreamingQuery:
+    """Keep the bursts of each offense and zone in ``target`` current (read them with ``history.read_bursts``).
+
+    No report is too late: it can begin, lengthen or join bursts. A replayed batch changes nothing.
+    """
+    lines = landing_stream(spark, landing, INCIDENT_LINES_SCHEMA, files_per_batch)
+    writer = lines.writeStream.foreachBatch(lambda batch, _id: merge_bursts(parse_incident_lines(batch), target, quiet_minutes))
+    return run(writer, checkpoint, catch_up)

@@ -2,8 +2,11 @@
 
 import pytest
 
+from lineworks.operators.history import offense_bursts
 from lineworks.plans import incidents as jobs
 from lineworks.plans import incidents_sql as sql
+from lineworks.sources.incidents import parse_incident_lines
+from lineworks.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -31,6 +34,10 @@ CASES = [
     ("incident_hotspot_clusters", jobs.incident_hotspot_clusters, sql.INCIDENT_HOTSPOT_CLUSTERS_SQL),
     ("near_repeat_job", jobs.near_repeat_job, sql.NEAR_REPEAT_SQL),
     ("offense_temperature_job", jobs.offense_temperature_job, sql.OFFENSE_TEMPERATURE_SQL),
+    ("incident_summary_job", jobs.incident_summary_job, sql.INCIDENT_SUMMARY_SQL),
+    ("incident_report_history_job", jobs.incident_report_history_job, sql.INCIDENT_REPORT_HISTORY_SQL),
+    ("emerging_hotspots_job", jobs.emerging_hotspots_job, sql.EMERGING_HOTSPOTS_SQL),
+    ("offense_bursts", lambda s, d: offense_bursts(parse_incident_lines(read_table(s, d, "incident_lines"))), sql.OFFENSE_BURSTS_SQL),
 ]
 
 

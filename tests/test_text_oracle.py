@@ -34,6 +34,8 @@ CASES = [
     ("text_file_validation", jobs.text_file_validation, sql.TEXT_FILE_VALIDATION_SQL),
     ("ranked_file_search_job", jobs.ranked_file_search_job, sql.RANKED_FILE_SEARCH_SQL),
     ("word_collocations_job", jobs.word_collocations_job, sql.WORD_COLLOCATIONS_SQL),
+    ("phrase_search_job", jobs.phrase_search_job, sql.PHRASE_SEARCH_SQL),
+    ("spelling_suggestions_job", jobs.spelling_suggestions_job, sql.SPELLING_SUGGESTIONS_SQL),
 ]
 
 
