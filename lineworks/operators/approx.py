@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import whitespace_tokens, word_tokens
 
+# Groups in which the sketches of all tasks are merged before the last merge.
+_SKETCH_GROUPS = 64
+
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct word tokens (the empty token included).
@@ -28,8 +31,8 @@ def approx_top_words(
 ) -> DataFrame:
     """Frequent whitespace tokens with approximate counts, from a bounded sketch.
 
-    ``approx_top_k`` keeps a frequent-items sketch of ``tracked`` counters per
-    task and merges them; its count error is below about ``3.5 / tracked`` of all
+    Each task keeps a frequent-items sketch of ``tracked`` counters; the sketches are merged in
+    groups and the groups' in a last task. The count error is below about ``3.5 / tracked`` of all
     occurrences (about 0.0001 here). Every word whose count reaches ``support``
     of all tokens is kept, and words are reported only when their estimate
     clears ``support - (support - max_error) / 2``, which excludes any word below
@@ -37,9 +40,12 @@ def approx_top_words(
     """
     k = int(2.0 / support) + 1
     words = lines.select(F.explode(whitespace_tokens("line")).alias("word"))
-    sketch = words.agg(
-        F.count("*").alias("total"),
-        F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"),
+    groups = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)).alias("part")).agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")
+    )
+    sketch = groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})").alias("top"),
     )
     cut = support - (support - max_error) / 2.0
     items = sketch.select("total", F.explode("top").alias("t"))

@@ -25,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Large star: the larger neighbours of each node move to the smallest one around it.
         both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = edges.select(F.col("v").alias("u"), F.col("u").alias("v")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        turned = edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+        edges = _with_least(turned, least).select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         # Small star: so do the smaller neighbours and the node itself.
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        moved = edges.join(least, "u").filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        moved = _with_least(edges, least).filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = moved.unionAll(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
         before, state = state, _state(edges)
         if state == before:
@@ -37,6 +38,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
 
 
+def _with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """``edges`` with the ``m`` of their node ``u``.
+
+    The key is derived from ``u``, so that rows aggregated by ``u`` are exchanged once more, one
+    a node. With a plain exchange on both sides Spark can split a hub's edges over tasks.
+    """
+    key = F.bitwise_not("u").alias("key")
+    return edges.select(key, "u", "v").join(least.select(key, "m"), "key").select("u", "v", "m")
+
+
 def _state(edges: DataFrame) -> tuple:
     """Number and order-free checksum of the edges."""
     return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())

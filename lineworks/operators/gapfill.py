@@ -57,10 +57,12 @@ def fill_missing_temperatures(readings: DataFrame) -> DataFrame:
         .withColumn("day_last", F.max(point).over(whole_day))
         .withColumn("day_first", F.min(point).over(whole_day))
     )
-    # One row per station and day, then a window over days per station: bounded
-    # by the calendar, however many rows a station delivers.
+    # One row per station and day, which carries the day's readings to fill, then a
+    # window over days per station: lines are parsed, shuffled and sorted once.
+    gap = F.struct("file_name", "observed_at", "status", "temperature", "t", "p", "n")
     days = rows.groupBy(*STATION, "day").agg(
-        F.max("day_last").alias("day_last"), F.min("day_first").alias("day_first")
+        F.max("day_last").alias("day_last"), F.min("day_first").alias("day_first"),
+        F.collect_list(F.when(F.col("status") != "valid", gap)).alias("gaps"),
     )
     across = Window.partitionBy(*STATION).orderBy("day")
     days = days.withColumn(
@@ -69,9 +71,10 @@ def fill_missing_temperatures(readings: DataFrame) -> DataFrame:
         "next_day", F.last("day_first", ignorenulls=True).over(
             Window.partitionBy(*STATION).orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, -1)
         )
-    ).select(*STATION, "day", "prev_day", "next_day")
-
-    targets = rows.where(F.col("status") != "valid").join(days, [*STATION, "day"])
+    )
+    targets = days.select(*STATION, "prev_day", "next_day", F.explode("gaps").alias("gap")).select(
+        *STATION, "prev_day", "next_day", "gap.*"
+    )
     targets = targets.withColumn("pp", F.coalesce(F.col("p"), F.col("prev_day"))).withColumn(
         "nn", F.coalesce(F.col("n"), F.col("next_day"))
     )

@@ -244,11 +244,10 @@ def record_setting_readings(readings: DataFrame) -> DataFrame:
 
     Readings are first reduced to one row per station and minute holding the
     set of distinct values at that minute. The running maximum is then built
-    in two levels: per day, a window over at most 1,440 minutes; across days, a
-    window over one row per station and day. No window ever holds a station's
-    full history of rows, however many a station delivers. Both levels read the
-    same per-minute aggregate with the same columns, so Spark computes its
-    shuffle once and reuses it instead of parsing the lines twice.
+    in two levels. In a day, a window over at most 1,440 minutes keeps those that
+    beat all earlier ones; they travel on in one row per station and day, and a
+    window over these rows compares them with earlier days. Lines are parsed
+    once, and no window holds a station's full history of rows.
     """
     valid = valid_with_time(readings)
     minutes = valid.groupBy("usaf", "wban", "observed_at").agg(F.collect_set("temperature").alias("temps"))
@@ -257,12 +256,14 @@ def record_setting_readings(readings: DataFrame) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     timed = minutes.withColumn("earlier_today", F.max("tmax").over(within))
-    days = minutes.groupBy("usaf", "wban", "day").agg(F.max("tmax").alias("day_max"))
+    days = timed.where("earlier_today IS NULL OR tmax > earlier_today").groupBy("usaf", "wban", "day").agg(
+        F.max("tmax").alias("day_max"), F.collect_list(F.struct("observed_at", "temps", "earlier_today")).alias("minutes")
+    )
     across = Window.partitionBy("usaf", "wban").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.withColumn("before_day", F.max("day_max").over(across)).select("usaf", "wban", "day", "before_day")
-    prior = timed.join(days, ["usaf", "wban", "day"]).select(
-        "usaf", "wban", "observed_at", "temps",
-        F.greatest("before_day", "earlier_today").alias("previous_record"),
+    days = days.withColumn("before_day", F.max("day_max").over(across))
+    prior = days.select("usaf", "wban", "before_day", F.explode("minutes").alias("m")).select(
+        "usaf", "wban", "m.observed_at", "m.temps",
+        F.greatest("before_day", "m.earlier_today").alias("previous_record"),
     ).where(F.col("previous_record").isNotNull())
     records = prior.select(
         "usaf", "wban", "observed_at", "previous_record",
