@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.session import checkpoint_root
+from lineworks.sinks.text import hadoop_fs
 
 # Runs of space, TAB, LF, vertical tab, form feed and CR count as one space.
 WHITE_SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -28,8 +29,14 @@ def open_index(spark: SparkSession, location: str, buckets: int = 64) -> str:
     """Name of the index table stored at ``location``, created empty where there is none.
 
     ``buckets`` is fixed for the life of an index: take about one per GB of
-    digests expected (30 million texts).
+    digests expected (30 million texts). The number is kept beside the data, as
+    files read by another number would hide known texts: a ValueError.
     """
+    fs, mark, _ = hadoop_fs(spark, f"{location}/_{int(buckets)}_buckets")
+    if not fs.exists(mark):
+        if fs.exists(mark.getParent()) and len(fs.listStatus(mark.getParent())):
+            raise ValueError(f"the index at {location} was not made with {buckets} buckets")
+        fs.create(mark).close()
     name = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} (digest BINARY, keep_id BIGINT) USING parquet "
@@ -57,6 +64,8 @@ def deduplicate(docs: DataFrame, index_location: str, buckets: int = 64) -> Data
     new.select("digest", F.col("first_id").alias("keep_id")).write.insertInto(index)
     # Both sides are plain exchanges, so a digest that very many rows share is split at run time.
     groups = texts.join(spark.table(index).hint("merge"), "digest").select("digest", "keep_id", "group_size").checkpoint()
+    # The catalog forgets the table; its files stay at their location.
+    spark.sql(f"DROP TABLE {index}")
     return batch.join(groups, "digest").select(
         "doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     )

@@ -21,6 +21,10 @@ _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _LINK = r"""(?i)<a\b[^>]*?\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
+# Rounds between two checkpoints, after which the scores are looked at.
+_ROUNDS_AT_ONCE = 4
+
+
 class Rule(NamedTuple):
     """Verdict for a host with all its subdomains, where the path starts with ``path``."""
 
@@ -60,33 +64,39 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.filter("src != '' AND dst != '' AND src != dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank: ``host``, ``score``. ``seeds`` has one row per starting host.
 
-    Each round moves the score along ``links`` in proportion to ``n`` and returns
-    the rest to the seeds; what remains after r rounds is below ``damping ** r``.
-    The last round leaves the seeds' share out, so the score is what a host gets
-    from others: a host that only has some bad pages is not condemned by them.
+    The seeds share a score of 1. In each round what has just arrived moves on along
+    ``links`` in proportion to ``n``, less the share that ``damping`` takes. This ends when
+    all that can still arrive is below ``tolerance`` and no more hosts are reached, however
+    far from the seeds. The seeds' own start is left out, so the score is what a host gets from
+    others: a host that only has some bad pages is not condemned by them.
     """
     total = links.groupBy("src").agg(F.sum("n").alias("total"))
     shares = links.join(total, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share")).checkpoint()
-    start = seeds.select("host", (F.lit(1.0) / F.greatest(F.lit(1), F.lit(seeds.count()))).alias("score")).checkpoint()
+    start = seeds.select(
+        "host", F.lit(0.0).alias("score"), (F.lit(1 - damping) / F.greatest(F.lit(1), F.lit(seeds.count()))).alias("moving")
+    ).checkpoint()
     if shares.isEmpty() or start.isEmpty():
-        return start.limit(0)
-    score = start
-    for done in range(1, rounds + 1):
-        moved = score.join(shares, F.col("host") == F.col("src")).select(
-            F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")
-        )
-        if done < rounds:
-            moved = moved.unionAll(start.select("host", (F.col("score") * (1 - damping)).alias("score")))
-        score = moved.groupBy("host").agg(F.sum("score").alias("score"))
-        if done % 5 == 0:
-            score = score.checkpoint()
-    return score
-
-
-def judge_pages(pages: DataFrame, rules: Sequence[Rule], rounds: int = 10) -> DataFrame:
+        return start.limit(0).select("host", "score")
+    state, reached = start, 0
+    while True:
+        for _ in range(_ROUNDS_AT_ONCE):
+            arriving = state.filter("moving > 0").join(shares, F.col("host") == F.col("src")).select(
+                F.col("dst").alias("host"), F.lit(0.0).alias("score"), (F.col("moving") * F.col("share") * damping).alias("moving")
+            )
+            state = state.select("host", "score", F.lit(0.0).alias("moving")).unionAll(arriving).groupBy("host").agg(
+                (F.sum("score") + F.sum("moving")).alias("score"), F.sum("moving").alias("moving")
+            )
+        state = state.checkpoint()
+        before = reached
+        reached, moving = state.agg(F.count_if(F.col("score") > 0), F.sum("moving")).first()
+        if reached == before and moving * damping / (1 - damping) < tolerance:
+            return state.filter("score > 0").select("host", "score")
+
+
+def judge_pages(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``trust``, ``distrust``, ``verdict``.
 
     ``rule`` is the longest rule that fits and decides alone. Elsewhere a host is
@@ -103,8 +113,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], rounds: int = 10) -> Da
     hosts = judged.filter("host != ''").groupBy("host").agg(F.sum(by_rule).alias("lean")).checkpoint()
     links = host_links(pages).checkpoint()
     back = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
-    trust = propagate(links, hosts.filter("lean > 0"), rounds).withColumnRenamed("score", "trust")
-    distrust = propagate(back, hosts.filter("lean < 0"), rounds).withColumnRenamed("score", "distrust")
+    trust = propagate(links, hosts.filter("lean > 0")).withColumnRenamed("score", "trust")
+    distrust = propagate(back, hosts.filter("lean < 0")).withColumnRenamed("score", "distrust")
     scores = trust.join(distrust, "host", "full_outer").na.fill(0.0, ["trust", "distrust"]).checkpoint()
     verdict = F.when(
         F.coalesce(by_rule == -1, F.col("distrust") > F.col("trust"), F.lit(False)), F.lit("block")

@@ -5,8 +5,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from lineworks.llm import (
@@ -76,6 +78,8 @@ def test_digest_index_keeps_the_first_document_over_batches(spark, docs, rows, e
     second = {r.doc_id: (r.keep_id, r.kept) for r in digest_index.deduplicate(later, index, buckets=4).collect()}
     assert second == {900: (0, False), 901: (901, True), 902: (901, False), None: (None, True)}
     assert digest_index.deduplicate(empty, index, buckets=4).count() == 0
+    with pytest.raises(ValueError):
+        digest_index.deduplicate(later, index, buckets=8)
 
 
 def test_mix_meets_targets(docs, rows, empty):
@@ -251,6 +255,52 @@ def test_tiling_finds_whole_and_reordered_items(spark, docs, empty):
     assert decontamination.benchmark_matches(empty, items).count() == 0
 
 
+def _tiles(text, item, least=5):
+    """Greedy string tiling by trying every pair of places."""
+    free, tiles = ([True] * len(text), [True] * len(item)), []
+    while True:
+        best = None
+        for i in range(len(text)):
+            for j in range(len(item)):
+                n = 0
+                while i + n < len(text) and j + n < len(item) and text[i + n] == item[j + n] and free[0][i + n] and free[1][j + n]:
+                    n += 1
+                if n >= least:
+                    best = min(best or (0,), (-n, i - j, i, j))
+        if best is None:
+            return tiles
+        n, _, i, j = best
+        tiles.append((i, j, -n))
+        free[0][i : i - n], free[1][j : j - n] = [False] * -n, [False] * -n
+
+
+def test_tiles_equal_those_of_all_pairs():
+    rng = random.Random(11)
+    for _ in range(150):
+        kinds = rng.choice([1, 2, 3, 30])
+        text, item = ([rng.randrange(kinds) for _ in range(rng.randrange(n))] for n in (40, 30))
+        item = item[:9] + text[5 : rng.randrange(6, 30)] + item[9:]
+        hashes = [np.array(x, np.uint64) * np.uint64(0x9E3779B97F4A7C15) for x in (text, item)]
+        assert decontamination.tile(*hashes) == _tiles(text, item)
+
+
+def test_tiling_of_repeated_words_needs_little_memory():
+    tracemalloc.start()
+    found = decontamination.Benchmark([1], ["a " * 400_000 + "b"]).covered(pa.array(["a " * 500_000, "a"]), 0.8)
+    assert [[m["item_id"] for m in f] for f in found] == [[1], []]
+    assert tracemalloc.get_traced_memory()[1] < 200e6
+    tracemalloc.stop()
+
+
+def test_distrust_travels_along_a_chain_of_hosts(spark):
+    link = lambda n: f'<a href="http://h{n}.org/">next</a>'
+    pages = [(n, f"http://h{n}.org/", link(n + 1) if n < 40 else None) for n in range(41)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = host_trust.judge_pages(frame, [host_trust.Rule("h40.org", "/", False)]).collect()
+    assert len(got) == 41 and {r.verdict for r in got} == {"block"}
+    assert host_trust.judge_pages(frame.limit(0), [host_trust.Rule("h40.org", "/", False)]).count() == 0
+
+
 def test_rules_decide_first_and_links_decide_the_rest(spark):
     rule = host_trust.Rule
     rules = [rule("com", "/", True), rule("bad.com", "/", False), rule("ok.bad.com", "/x/", True)]
