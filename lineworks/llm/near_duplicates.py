@@ -36,8 +36,8 @@ _SAMPLES = BANDS * ROWS
 _SKETCH_BITS = 1024
 # Sketches may underestimate a similarity by this much (over four standard errors at 0.8).
 _SKETCH_MARGIN = 0.17
-# Texts compared at once in a task.
-_BLOCK = 2048
+# Texts of a block, and bytes of their shingle sets; a task compares two blocks at once.
+_BLOCK, _BLOCK_BYTES = 2048, 32 << 20
 
 _seeds = np.random.default_rng(19970601)
 _FACTORS = _seeds.integers(0, 1 << 32, _SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -222,11 +222,12 @@ def _by_set(percent: int):
 
 
 def _compare(members: DataFrame, bodies: DataFrame, links) -> DataFrame:
-    """Links inside groups: ``members`` has ``key`` and ``doc``, ``bodies`` has ``doc`` and ``body``.
+    """Links inside groups: ``members`` has ``key``, ``doc`` and ``size``, ``bodies`` has ``doc`` and ``body``.
 
-    A group above _BLOCK members is cut into blocks by a hash; each pair of blocks is a cell.
+    A group above _BLOCK members or _BLOCK_BYTES is cut into blocks by a hash; each pair of blocks is a cell.
     """
-    blocks = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
+    blocks = F.greatest(F.count(F.lit(1)) / _BLOCK, F.sum("size") / _BLOCK_BYTES)
+    blocks = members.groupBy("key").agg(F.ceil(blocks).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int")
     cells = members.join(blocks, "key").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     side = F.when(F.col("mine") == F.col("other"), 2).when(F.col("mine") < F.col("other"), 0).otherwise(1)
@@ -251,12 +252,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     profiles = texts.mapInArrow(_profile, "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary").checkpoint()
     # Equal sets have equal bands and sketches, so any row of a set can speak for it.
     sets = profiles.filter("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(
-        F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("sketch").alias("body")
+        F.min("doc_id").alias("doc"), F.first("bands").alias("bands"), F.first("sketch").alias("body"), F.first("n_shingles").alias("n_shingles")
     ).checkpoint()
     keys = sets.select(F.explode("bands").alias("key"), "doc").repartition("key").sortWithinPartitions("key")
     buckets = keys.mapInArrow(_shared_keys, "key long, doc long").checkpoint()
-    likely = connected_components(_compare(buckets, sets.select("doc", "body"), _by_sketch(percent / 100)))
-    clusters = likely.select(F.col("component").alias("key"), F.col("node").alias("doc")).checkpoint()
+    likely = connected_components(_compare(buckets.withColumn("size", F.lit(_SKETCH_BITS // 8)), sets.select("doc", "body"), _by_sketch(percent / 100)))
+    sizes = sets.select("doc", (8 * F.col("n_shingles")).alias("size"))
+    clusters = likely.select(F.col("component").alias("key"), F.col("node").alias("doc")).join(sizes, "doc").checkpoint()
     clustered = texts.withColumnRenamed("doc_id", "doc").join(clusters.select("doc"), "doc", "left_semi")
     bodies = clustered.mapInArrow(_sets, "doc long, body binary")
     groups = connected_components(_compare(clusters, bodies, _by_set(percent)))
