@@ -3,7 +3,9 @@
 Of equal texts only the first takes part; the others are repeated as a whole. Which
 texts have to meet is decided first. Every string of the least length is
 represented by a shorter one inside it, its minimizer; where minimizers recur, the
-text around them is sent to a group. In a group, the texts are divided into shards,
+text around them is sent to a group. The more documents share a minimizer, the less
+of their text a group holds, so a page that very many documents share is spread over
+many groups, and equal parts of it are sent once. In a group, the texts are divided into shards,
 each shard's suffixes are sorted once, and the shards' transforms are merged: the
 interleave of their rows is refined round by round, without sorting suffixes of
 different shards together. Neighbours in the merged order give the common prefixes,
@@ -26,6 +28,10 @@ from lineworks.session import checkpoint_root
 _SEED = 24
 # Text merged at once, if groups allow, and of a shard.
 _MERGED_BYTES, _SHARD_BYTES = 2 << 20, 1 << 20
+# Text of a group, about; what is larger all the same is merged part by part.
+_GROUP_BYTES = 8 << 20
+# A document that holds a passage, and where.
+_HOLDER = np.dtype([("doc", "<i8"), ("row", "<i8"), ("start", "<i4")])
 
 
 def _eights(x: np.ndarray) -> np.ndarray:
@@ -108,14 +114,46 @@ def first_holders(texts: list[bytes], docs: np.ndarray, length: int) -> tuple[np
     return holder, first
 
 
-def _seeds(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _seeds(data: np.ndarray, bounds: np.ndarray, length: int, seed: int = _SEED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seed hashes, the strings inside documents and the minimizer of each."""
-    hashes = mix(SpanHasher.of(data).every(_SEED))
-    chosen = minimizers(hashes, length - _SEED + 1)
+    hashes = mix(SpanHasher.of(data).every(seed))
+    chosen = minimizers(hashes, length - seed + 1)
     whole = np.flatnonzero(np.repeat(bounds[1:], np.diff(bounds))[: len(chosen)] - np.arange(len(chosen)) >= length)
     return hashes, whole, chosen[whole]
 
 
+def _neighbours(start: np.ndarray, length: int, *labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Joins strings that begin at neighbouring places and have equal labels: the first string and the end of each passage."""
+    apart = np.diff(start) != 1
+    for label in labels:
+        apart |= np.diff(label) != 0
+    new = np.flatnonzero(np.append(True, apart))
+    return new, start[np.append(new[1:], len(start)) - 1] + length
+
+
+def first_holders_by_parts(texts: list[bytes], docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``first_holders``; of much text, strings that share a longer minimizer are merged at a time."""
+    first = np.append(0, np.cumsum([len(t) for t in texts]))
+    if first[-1] <= 2 * _GROUP_BYTES:
+        return first_holders(texts, docs, length)
+    x = np.frombuffer(b"".join(texts), np.uint8)
+    hashes, whole, chosen = _seeds(x, first, length, (length + _SEED) // 2)
+    # Passages overlap, so together they are several times as long as the text.
+    n_parts = int(-(-8 * first[-1] // _GROUP_BYTES))
+    part = (hashes[chosen] >> np.uint64(32)) % np.uint64(n_parts)
+    holder = np.full(len(x), np.iinfo(np.int64).max)
+    for p in range(n_parts):
+        start = whole[part == p]
+        if not len(start):
+            continue
+        text = np.searchsorted(first, start, "right") - 1
+        new, end = _neighbours(start, length, text)
+        found, at = first_holders([x[a:b].tobytes() for a, b in zip(start[new], end)], docs[text[new]], length)
+        passage = np.repeat(np.arange(len(new)), np.diff(new, append=len(start)))
+        holder[start] = found[at[passage] + start - start[new][passage]]
+    return holder, first
+
+
 def _send_seeds(length: int, slices: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,17 +180,26 @@ def _send_seeds(length: int, slices: int):
     return send
 
 
+def _group_names(docs: np.ndarray, places: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """Groups of seeds, from the first document and place of each and its number of holders.
+
+    Neighbouring seeds of a document share a group, which covers less of it the more holders they have.
+    """
+    bits = np.clip(np.log2(_GROUP_BYTES / holders).astype(np.int64) // 4 * 4, 4, 28)
+    return mix(docs.view(np.uint64) ^ mix(((places >> bits) << 5 | bits).astype(np.uint64))).view(np.int64)
+
+
 def _shared_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a slice, the seeds that several documents hold; their group is named by one of these documents."""
+    """Of a slice, the seeds that several documents hold, and their groups."""
     table = pa.Table.from_batches(batches)
     keys, docs, places = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("keys", np.uint32), ("docs", np.int64), ("places", np.int32)))
-    order = np.argsort(keys)
+    order = np.lexsort((places, docs, keys))
     keys, docs, places = keys[order], docs[order], places[order]
     start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     if len(start):
-        least, most = np.minimum.reduceat(docs, start), np.maximum.reduceat(docs, start)
         size = np.diff(start, append=len(keys))
-        shared, group = np.repeat(least < most, size), np.repeat(least, size)
+        shared = np.repeat(docs[start] < docs[start + size - 1], size)
+        group = np.repeat(_group_names(docs[start], places[start].astype(np.int64), size), size)
         docs, places, group = docs[shared], places[shared], group[shared]
         order = np.argsort(docs, kind="stable")
         docs, places, group = docs[order], places[order], group[order]
@@ -181,15 +228,19 @@ def _send_passages(length: int):
                 start, group = whole[pick], group[chosen[pick]]
                 if not len(start):
                     continue
-                # Neighbouring strings of one group travel as one passage.
+                # Neighbouring strings of one group travel as one passage, and equal passages once.
                 doc = np.searchsorted(own, start, "right") - 1
-                new = np.flatnonzero(np.append(True, (np.diff(start) != 1) | (np.diff(group) != 0) | (np.diff(doc) != 0)))
-                end = start[np.append(new[1:], len(start)) - 1] + length
+                new, end = _neighbours(start, length, group, doc)
                 first, doc = start[new], doc[new]
+                held = np.empty(len(new), _HOLDER)
+                held["doc"], held["row"], held["start"] = docs[i + doc], rows[i + doc], first - own[doc]
+                equal: dict[tuple[int, bytes], list[int]] = {}
+                for k, (g, a, b) in enumerate(zip(group[new].tolist(), first.tolist(), end.tolist())):
+                    equal.setdefault((g, x[a:b].tobytes()), []).append(k)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(group[new]), pa.array(docs[i + doc]), pa.array(rows[i + doc]), pa.array((first - own[doc]).astype(np.int32)),
-                    pa.array([x[a:b].tobytes() for a, b in zip(first, end)], pa.binary()),
-                ], ["group", "doc_id", "row", "start", "body"])
+                    pa.array([g for g, _ in equal], pa.int64()), pa.array([body for _, body in equal], pa.binary()),
+                    pa.array([held[k].tobytes() for k in equal.values()], pa.binary()),
+                ], ["group", "body", "holders"])
 
     return send
 
@@ -198,25 +249,34 @@ def _find_repeats(length: int):
     """Ranges of each passage that a smaller document holds, too."""
 
     def settle(table: pa.Table) -> pa.RecordBatch:
-        docs, rows, starts = (table[c].to_numpy() for c in ("doc_id", "row", "start"))
-        bodies = table["body"].to_pylist()
+        holders = table["holders"].to_pylist()
+        held = np.frombuffer(b"".join(holders), _HOLDER)
         # Equal passages are merged once, for the smallest document among theirs.
-        least: dict[bytes, int] = {}
-        for body, doc in zip(bodies, docs.tolist()):
-            least[body] = min(doc, least.get(body, doc))
-        holder, first = first_holders(list(least), np.fromiter(least.values(), np.int64, len(least)), length)
-        at = dict(zip(least, first.tolist()))
-        out = []
-        for k, body in enumerate(bodies):
-            a = at[body]
-            earlier = np.flatnonzero(holder[a : a + len(body) - length + 1] < docs[k])
-            if len(earlier):
-                gaps = np.flatnonzero(np.diff(earlier) > length)
-                begin, end = earlier[np.append(0, gaps + 1)], earlier[np.append(gaps, -1)] + length
-                out.append((docs[k], rows[k], begin + starts[k], end + starts[k]))
-        kinds = (pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
-        columns = zip(*out) if out else ([], [], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["doc_id", "row", "starts", "ends"])
+        texts: dict[bytes, int] = {}
+        text = np.array([texts.setdefault(body, len(texts)) for body in table["body"].to_pylist()])
+        text = np.repeat(text, [len(h) // _HOLDER.itemsize for h in holders])
+        least = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(least, text, held["doc"])
+        holder, first = first_holders_by_parts(list(texts), least, length)
+        strings = np.stack([first[:-1], first[1:] - length + 1], 1)
+        low, high = (f.reduceat(holder, strings.ravel())[::2] for f in (np.minimum, np.maximum))
+        whole = np.flatnonzero(held["doc"] > high[text])
+        owner, begin, end = [whole], [np.zeros(len(whole), np.int64)], [np.diff(first)[text[whole]]]
+        for k in np.flatnonzero((held["doc"] > low[text]) & (held["doc"] <= high[text])):
+            a, b = strings[text[k]]
+            earlier = np.flatnonzero(holder[a:b] < held["doc"][k])
+            gaps = np.flatnonzero(np.diff(earlier) > length)
+            begin.append(earlier[np.append(0, gaps + 1)])
+            end.append(earlier[np.append(gaps, -1)] + length)
+            owner.append(np.full(len(gaps) + 1, k))
+        owner, begin, end = (np.concatenate(c) for c in (owner, begin, end))
+        order = np.lexsort((held["row"][owner], held["doc"][owner]))
+        owner, begin, end = owner[order], begin[order], end[order]
+        doc, row, start = (held[c][owner] for c in ("doc", "row", "start"))
+        new = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(row) != 0))) if len(doc) else np.zeros(0, np.int64)
+        cuts = np.append(new, len(doc)).astype(np.int32)
+        ranges = [pa.ListArray.from_arrays(cuts, (start + c).astype(np.int32)) for c in (begin, end)]
+        return pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(row[new]), *ranges], ["doc_id", "row", "starts", "ends"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "group"):
@@ -284,7 +344,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     seeds = sent.groupBy("slice").applyInArrow(_shared_seeds, "row long, places array<int>, groups array<long>")
     seeds = seeds.groupBy("row").agg(F.flatten(F.collect_list("places")).alias("places"), F.flatten(F.collect_list("groups")).alias("groups"))
     passages = texts.join(seeds, "row").mapInArrow(
-        _send_passages(length), "group long, doc_id long, row long, start int, body binary"
+        _send_passages(length), "group long, body binary, holders binary"
     )
     repeats = passages.repartition("group").sortWithinPartitions("group").mapInArrow(
         _find_repeats(length), "doc_id long, row long, starts array<int>, ends array<int>"

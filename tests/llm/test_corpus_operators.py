@@ -207,6 +207,49 @@ def test_merged_transforms_find_strings_across_shards(monkeypatch):
             assert holder[first[t] + a] == min(k for k, other in enumerate(texts) if text[a : a + 40] in other)
 
 
+def test_holders_by_parts_equal_those_found_at_once(monkeypatch):
+    rng = random.Random(2)
+    seed = bytes(rng.choices(b"abcd", k=30))
+    texts = [bytes(rng.choices(b"ab", k=rng.randint(0, 20))) + seed + bytes(rng.choices(b"ab", k=rng.randint(20, 40))) for _ in range(900)]
+    at_once, _ = suffix_dedup.first_holders(texts, np.arange(900)[::-1], 50)
+    monkeypatch.setattr(suffix_dedup, "_GROUP_BYTES", 9000)
+    assert np.array_equal(suffix_dedup.first_holders_by_parts(texts, np.arange(900)[::-1], 50)[0], at_once)
+
+
+def test_a_page_that_many_documents_share_is_spread_over_tasks(monkeypatch, spark):
+    find_repeats = suffix_dedup._find_repeats
+
+    def small_shares(length):
+        find = find_repeats(length)
+
+        def checked(batches):
+            batches = list(batches)
+            size = collections.Counter()
+            for b in batches:
+                for group, body in zip(b["group"].to_pylist(), b["body"].to_pylist()):
+                    size[group] += len(body)
+            # Of a page of 4,000 bytes, a group has a block of 256 and the strings that reach over its ends.
+            assert max(size.values(), default=0) <= 3000 * (256 + 2 * 50)
+            return find(iter(batches))
+
+        return checked
+
+    monkeypatch.setattr(suffix_dedup, "_find_repeats", small_shares)
+    page = " ".join(f"shared{i * i}" for i in range(330))
+    made = [(i, f"own beginning {i * 7919} {page} own end {i * 104729}") for i in range(3000)]
+    got = suffix_dedup.remove_earlier_strings(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    seen = {}
+    for i, text in made:
+        for a in [*range(40), *range(len(text) - 90, len(text) - 49)]:
+            seen.setdefault(text[a : a + 50], i)
+    for r in got:
+        text = made[r.doc_id][1]
+        own = [a for a in range(40) if seen[text[a : a + 50]] == r.doc_id]
+        tail = [a for a in range(len(text) - 90, len(text) - 49) if seen[text[a : a + 50]] == r.doc_id]
+        begin, end = (max(own, default=-1) + 1, min(tail, default=len(text) - 49) + 49) if r.doc_id else (0, 0)
+        assert bytes(r.kept).decode() == text[:begin] + text[end:]
+
+
 def test_quality_sampling_rejects_unlabelled_bad_text(spark, empty):
     rng = random.Random(3)
     vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(400)]
