@@ -2,10 +2,11 @@
 
 A passage is a window of consecutive words. Each window is represented by one
 shorter word run inside it, its minimizer, which equal windows choose alike; a
-window can only repeat if its minimizer does. First, the minimizers of
-all tasks are gathered by slices of the hash space and counted in a count-min table
-for each slice. Their counts are never too low, so windows whose minimizer is
-counted once are settled. Second, the other windows are grouped exactly.
+window can only repeat if its minimizer does. First, each task counts its minimizers in a
+count-min sketch with a fixed number of counters for every slice of the hash space, and the
+sketches of all tasks are added up slice by slice. Their counts are never too low, so
+windows whose minimizer is counted once are settled. Second, the other windows are
+grouped exactly.
 
 Runs that already repeat within a task's batch are marked there, and only one of
 them is sent on, so a passage that very many documents share loads no single task.
@@ -21,17 +22,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lineworks.llm.flat_text import (
-    SpanHasher, Words, flat_lists, mark, minimizers, mix, pieces, slices_for, split_words, text_buffer, within_documents,
+    SpanHasher, Words, flat_lists, group_ranges, mark, minimizers, mix, pieces, slices_for, split_words, text_buffer, within_documents,
     word_spans, word_windows,
 )
 from lineworks.session import checkpoint_root
 
 # Words of the runs that represent windows.
 _RUN = 8
-# Count-min rows, and counters per entry in each.
-_DEPTH, _SPARSE = 3, 4
-
-_SENT = "slice int, keys binary, checks binary, places binary, docs binary, prints binary, sure boolean"
+# Count-min rows, and bytes of text per counter in each: several counters for a minimizer of ordinary text.
+_DEPTH, _COUNTED_BYTES = 3, 16
+# Entries of a sketch that are held before it is sent on.
+_HELD = 1 << 22
+# Sketches travel without their zeros; a task's counter stops at 255.
+_COUNTER = np.dtype([("cell", "<u4"), ("n", "u1")])
+
+_SENT = "slice int, keys binary, checks binary, places binary, docs binary, prints binary, sure boolean, sketch binary"
 _FOUND = "doc_id long, print long, places array<int>"
 
 
@@ -45,10 +50,41 @@ def _runs(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[Words, np.
     return words, hashes, runs, whole, chosen[whole]
 
 
-def _send(found: list[tuple], ids: np.ndarray, prints: np.ndarray, slices: int) -> Iterator[pa.RecordBatch]:
+def _sent(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), *[pa.binary()] * 5, pa.bool_(), pa.binary()]
+    names = ["slice", "keys", "checks", "places", "docs", "prints", "sure", "sketch"]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+
+
+def _cells(keys: np.ndarray, width: int) -> np.ndarray:
+    """The counter of each key in each row of a sketch."""
+    return np.stack([mix(keys, row) % np.uint64(width) + np.uint64(row * width) for row in range(_DEPTH)]).astype(np.int64)
+
+
+class Sketch:
+    """A task's count-min sketch: rows of ``width`` counters for every slice."""
+
+    def __init__(self, width: int):
+        self.width, self.held, self.n_held = width, [], 0
+
+    def add(self, slices: np.ndarray, keys: np.ndarray) -> None:
+        self.held.append((slices.astype(np.int64) * (_DEPTH * self.width) + _cells(keys, self.width)).ravel())
+        self.n_held += len(keys)
+
+    def take(self) -> dict[int, bytes]:
+        """The counters of each slice that are not zero; the sketch is empty afterwards."""
+        cells, n = np.unique(np.concatenate([np.zeros(0, np.int64), *self.held]), return_counts=True)
+        self.held, self.n_held = [], 0
+        slices, cells = np.divmod(cells, _DEPTH * self.width)
+        counters = np.empty(len(cells), _COUNTER)
+        counters["cell"], counters["n"] = cells, np.minimum(n, 255)
+        return {int(slices[a]): counters[a:b].tobytes() for a, b in group_ranges(slices)}
+
+
+def _send(found: list[tuple], ids: np.ndarray, prints: np.ndarray, slices: int, sketch: Sketch | None = None) -> Iterator[pa.RecordBatch]:
     """Entries of a batch by slice; ``found`` has arrays of routes, keys, checks, documents and places.
 
-    Equal keys have equal routes, which choose the slice.
+    Equal keys have equal routes, which choose the slice. ``sketch`` counts each key once.
     """
     if not found:
         return
@@ -58,6 +94,8 @@ def _send(found: list[tuple], ids: np.ndarray, prints: np.ndarray, slices: int)
     new[1:] = (np.diff(keys[order]) != 0) | (np.diff(checks[order]) != 0)
     again = ~new | np.append(~new[1:], False)
     target = (route >> np.uint64(32)) % np.uint64(slices)
+    if sketch is not None:
+        sketch.add(target[order[new]], keys[order[new]])
     rows = []
     # What repeats in this batch is settled and goes to any slice; one of each goes to its own slice, too.
     for sure, pick in ((False, order[new]), (True, order[again])):
@@ -70,24 +108,24 @@ def _send(found: list[tuple], ids: np.ndarray, prints: np.ndarray, slices: int)
             empty = b"" if sure else None
             rows.append((
                 int(to[a]), empty if sure else keys[e].tobytes(), empty if sure else checks[e].tobytes(), place[e].astype(np.int32).tobytes(),
-                ids[doc[e]].tobytes(), prints[doc[e]].tobytes(), sure,
+                ids[doc[e]].tobytes(), prints[doc[e]].tobytes(), sure, None,
             ))
-    kinds = [pa.int32(), *[pa.binary()] * 5, pa.bool_()]
-    names = ["slice", "keys", "checks", "places", "docs", "prints", "sure"]
-    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+    yield _sent(rows)
+
 
+def _count_min(width: int):
+    def repeats(keys: np.ndarray, checks: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+        """Which keys the sum of the sketches counts more than once: all that repeat, and a few others."""
+        total = np.zeros(_DEPTH * width, np.int32)
+        for sketch in sketches:
+            counters = np.frombuffer(sketch, _COUNTER)
+            total[counters["cell"]] += counters["n"]
+        return total[_cells(keys, width)].min(0) > 1
 
-def _count_min(keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
-    """Which keys a merged count-min sketch counts more than once: all that repeat, and a few others."""
-    width = np.uint64(max(64, _SPARSE * len(keys)))
-    least = np.full(len(keys), np.iinfo(np.int64).max)
-    for row in range(_DEPTH):
-        cell = (mix(keys, row) % width).astype(np.int64)
-        least = np.minimum(least, np.bincount(cell, minlength=int(width))[cell])
-    return least > 1
+    return repeats
 
 
-def _exact(keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
+def _exact(keys: np.ndarray, checks: np.ndarray, sketches: list[bytes]) -> np.ndarray:
     """Which keys, told apart by 96 bits, occur more than once."""
     order = np.lexsort((checks, keys))
     same = (np.diff(keys[order]) == 0) & (np.diff(checks[order]) == 0)
@@ -96,14 +134,14 @@ def _exact(keys: np.ndarray, checks: np.ndarray) -> np.ndarray:
     return out
 
 
-def _merge(repeats: Callable[[np.ndarray, np.ndarray], np.ndarray]):
+def _merge(repeats: Callable[[np.ndarray, np.ndarray, list[bytes]], np.ndarray]):
     """Entries of a slice that repeat, by document."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)
         join = lambda name, kind, rows: np.frombuffer(b"".join(rows[name].to_pylist()), kind)
         open_, sure = (table.filter(pa.array(f)) for f in (~np.array(table["sure"].to_pylist(), bool), np.array(table["sure"].to_pylist(), bool)))
-        again = repeats(join("keys", np.uint64, open_), join("checks", np.uint32, open_))
+        again = repeats(join("keys", np.uint64, open_), join("checks", np.uint32, open_), table["sketch"].drop_null().to_pylist())
         doc, print_, place = (
             np.append(join(n, k, open_)[again], join(n, k, sure)) for n, k in (("docs", np.int64), ("prints", np.int64), ("places", np.int32))
         )
@@ -116,8 +154,10 @@ def _merge(repeats: Callable[[np.ndarray, np.ndarray], np.ndarray]):
     return merge
 
 
-def _sketch_runs(window: int, slices: int):
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_runs(window: int, slices: int, width: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketch = Sketch(width)
+        counted = lambda: _sent([(to, *[b""] * 5, False, part) for to, part in sketch.take().items()])
         for batch in batches:
             data, bounds = text_buffer(batch["text"])
             found = []
@@ -126,9 +166,13 @@ def _sketch_runs(window: int, slices: int):
                 chosen = chosen[np.diff(chosen, prepend=-1) != 0]
                 doc = np.searchsorted(words.first, chosen, "right") - 1
                 found.append((runs[chosen], runs[chosen], np.zeros(len(chosen), np.uint32), doc + i, chosen - words.first[doc]))
-            yield from _send(found, batch["doc_id"].to_numpy(), batch["print"].to_numpy(), slices)
+            yield from _send(found, batch["doc_id"].to_numpy(), batch["print"].to_numpy(), slices, sketch)
+            if sketch.n_held >= _HELD:
+                yield counted()
+        if sketch.n_held:
+            yield counted()
 
-    return sketch
+    return count
 
 
 def _windows_to_check(window: int, slices: int):
@@ -197,14 +241,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
         F.col("doc_id").cast("long").alias("id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
         F.xxhash64(text).alias("print"), text.alias("text"),
     )
-    slices = slices_for(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    slices = slices_for(n_bytes)
+    width = 1024 + n_bytes // slices // _COUNTED_BYTES
     together = ["doc_id", "print"]
 
     def gather(sent: DataFrame, repeats) -> DataFrame:
         found = sent.groupBy("slice").applyInArrow(_merge(repeats), _FOUND)
         return found.groupBy(*together).agg(F.flatten(F.collect_list("places")).alias("places"))
 
-    suspects = gather(texts.select("doc_id", "print", "text").mapInArrow(_sketch_runs(window, slices), _SENT), _count_min)
+    suspects = gather(texts.select("doc_id", "print", "text").mapInArrow(_sketch_runs(window, slices, width), _SENT), _count_min(width))
     # Both joins take the same columns of the texts by the same keys, so one shuffle serves both.
     windows = texts.join(suspects, together).mapInArrow(_windows_to_check(window, slices), _SENT)
     return texts.join(gather(windows, _exact), together, "left").mapInArrow(

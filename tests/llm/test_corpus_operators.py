@@ -154,6 +154,22 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_added_sketches_never_count_too_low():
+    rng = np.random.default_rng(3)
+    tasks = [rng.integers(0, 3000, 900).astype(np.uint64) for _ in range(6)]
+    parts = []
+    for keys in tasks:
+        sketch = repeated_passages.Sketch(4096)
+        sketch.add(keys % np.uint64(2), keys)
+        parts.append(sketch.take())
+        assert sketch.take() == {}
+    every = np.concatenate(tasks)
+    for s in range(2):
+        keys, n = np.unique(every[every % np.uint64(2) == s], return_counts=True)
+        again = repeated_passages._count_min(4096)(keys, None, [p[s] for p in parts])
+        assert again[n > 1].all() and again[n == 1].mean() < 0.1
+
+
 @pytest.mark.parametrize("length", [50, 33])
 def test_repeated_strings_match_brute_force(docs, rows, empty, length):
     first = {}
