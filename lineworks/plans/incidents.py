@@ -73,6 +73,7 @@ def offense_pair_count_job(
     """Combined number of incidents with one of ``offenses``; with output, label<TAB>n text."""
     result = I.offense_count(_records(spark, data_dir), offenses, label)
     if output is not None:
+        result = result.checkpoint()
         write_key_value_text(result, output)
     return result
 
@@ -102,6 +103,7 @@ def assault_near_point_job(spark: SparkSession, data_dir: str, output: str | Non
     """
     result = I.offense_count_within_radius(_records(spark, data_dir), **choice)
     if output is not None:
+        result = result.checkpoint()
         write_key_value_text(result, output)
     return result
 
@@ -122,6 +124,7 @@ def assault_kml_job(spark: SparkSession, data_dir: str, output: str | None = Non
     selected = K.selected_incidents(_records(spark, data_dir))
     doc = K.kml_documents(K.kml_placemarks(selected), shards=1).select("kml")
     if output is not None:
+        doc = doc.checkpoint()
         write_single_text_file(spark, doc, output)
     return doc
 
@@ -139,6 +142,7 @@ def kml_document_sharded(
     selected = K.selected_incidents(_records(spark, data_dir), radius_m=radius_m)
     docs = K.kml_documents(K.kml_placemarks(selected), shards=shards)
     if output is not None:
+        docs = docs.checkpoint()
         write_kml_shards(spark, docs, output)
     return docs
 

@@ -42,6 +42,7 @@ def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None
     """Occurrences of each whitespace token; with ``output``, sorted ``word<TAB>n`` text."""
     counts = T.word_frequency(_lines(spark, data_dir))
     if output is not None:
+        counts = counts.checkpoint()
         write_key_value_text(counts, output, key="word", value="n")
     return counts
 
@@ -50,6 +51,7 @@ def word_total_job(spark: SparkSession, data_dir: str, output: str | None = None
     """Number of whitespace tokens under key 'count'; with output, 'count<TAB>n' text."""
     total = T.word_total(_lines(spark, data_dir))
     if output is not None:
+        total = total.checkpoint()
         write_key_value_text(total, output)
     return total
 
@@ -58,6 +60,7 @@ def rr_word_count_job(spark: SparkSession, data_dir: str, needle: str = "rr", ou
     """Token occurrences containing needle under key 'count'; with output, 'count<TAB>n' text."""
     n = T.substring_word_count(_lines(spark, data_dir), needle)
     if output is not None:
+        n = n.checkpoint()
         write_key_value_text(n, output)
     return n
 
@@ -66,6 +69,7 @@ def rr_split_job(spark: SparkSession, data_dir: str, needle: str = "rr", output:
     """Token occurrences with and without needle as RR and notRR; with output, sorted key<TAB>n text."""
     split = T.substring_word_split(_lines(spark, data_dir), needle)
     if output is not None:
+        split = split.checkpoint()
         write_key_value_text(split, output)
     return split
 
@@ -130,6 +134,7 @@ def word_pair_sums_job(spark: SparkSession, data_dir: str, output: str | None =
     """Occurrences of each word token, the empty token included; with output, (word,n) text lines."""
     sums = T.word_pair_sums(_lines(spark, data_dir))
     if output is not None:
+        sums = sums.checkpoint()
         write_pair_text(sums, output)
     return sums
 
@@ -182,6 +187,7 @@ def search_index(spark: SparkSession, data_dir: str, output: str | None = None,
         bucketed.repartition("word_bucket").sortWithinPartitions("word", "path").write.mode(
             "errorifexists"
         ).partitionBy("word_bucket").parquet(output)
+        return spark.read.parquet(output).select(index.columns)
     return index
 
 

@@ -71,6 +71,7 @@ def max_temperature_job(spark: SparkSession, data_dir: str, output: str | None =
     """Highest valid temperature per year; with output, year<TAB>value text ordered by year."""
     result = W.max_temperature_by_year(_readings(spark, data_dir))
     if output is not None:
+        result = result.checkpoint()
         write_key_value_text(result, output, key="year", value="max_temperature")
     return result
 
@@ -79,6 +80,7 @@ def min_temperature_job(spark: SparkSession, data_dir: str, output: str | None =
     """Lowest valid temperature per year; with output, year<TAB>value text ordered by year."""
     result = W.min_temperature_by_year(_readings(spark, data_dir))
     if output is not None:
+        result = result.checkpoint()
         write_key_value_text(result, output, key="year", value="min_temperature")
     return result
 

@@ -140,3 +140,15 @@ def test_search_index_lookup_of_unknown_word(spark, sf001, out_dir):
     target = os.path.join(out_dir, "index2")
     text_jobs.search_index(spark, sf001, output=target)
     assert text_jobs.lookup_word(spark, target, "zzzz-not-a-word").count() == 0
+
+
+@pytest.mark.parametrize("job", [
+    text_jobs.word_count_job, text_jobs.rr_split_job, text_jobs.word_pair_sums_job, text_jobs.search_index,
+    weather_jobs.max_temperature_job, incident_jobs.offense_pair_count_job, incident_jobs.kml_document_sharded,
+])
+def test_a_written_result_is_not_computed_again(spark, sf001, out_dir, job):
+    written = job(spark, sf001, output=f"file://{out_dir}/{job.__name__}")
+    raw = [f for f in written.inputFiles() if "_lines" in f]
+    assert raw == [] and "_lines.parquet" not in written._jdf.queryExecution().toString()
+    order = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert order(written) == order(job(spark, sf001))
