@@ -177,8 +177,8 @@ def group_ranges(keys: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)]) if len(keys) else iter(())
 
 
-# Low bits of a minimizer's sort key, for its place; the rest are of its hash.
-_PLACE = np.uint64((1 << 28) - 1)
+# Low bits of a minimizer's sort key, for its place, as many as an Arrow text can need; the rest are of its hash.
+_PLACE = np.uint64((1 << 32) - 1)
 
 
 def minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
