@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lineworks.operators.components import connected_components
 from lineworks.operators.incidents import offense_spelling_variants
+from lineworks.operators.spatial import cell_links, incident_hotspot_clusters
 from lineworks.plans import incidents, weather
 
 
@@ -47,3 +48,17 @@ def test_job_parameters_and_quarantine_alone(spark, sf001, out_dir):
     incidents.incident_records_parse(spark, sf001, quarantine=f"{out_dir}/i")
     assert spark.read.parquet(f"{out_dir}/i").where(~F.col("status").isin("blank", "short")).isEmpty()
     assert spark.read.parquet(f"{out_dir}/w").columns == ["file_name", "line", "ingested_at"]
+
+
+def finished_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_clusters_send_no_table_of_places_through_the_driver(spark):
+    places = spark.range(60).selectExpr("id * 90.0D AS x", "0.0D AS y", "'AGGRAVATED ASSAULT' AS offense", "'ok' AS status")
+    clusters = incident_hotspot_clusters(places)
+    cells = places.selectExpr("x", "y", "CAST(x AS BIGINT) AS fx", "0L AS fy")
+    for df in (clusters, cell_links(cells, 50.0, 0.3048, levels=6, exact_limit=1)):
+        assert "Broadcast" not in finished_plan(df)
+    assert {r.cluster_size for r in clusters.collect()} == {60}
