@@ -144,6 +144,11 @@ def test_outlines_hold_all_places_of_their_cluster(spark, odd_dir, part_size):
             assert all((bx - ax) * (y - ay) - (by - ay) * (x - ax) > -1e-6 for x, y in clusters[key])
 
 
+def test_outlines_send_no_table_of_places_through_the_driver(spark, odd_dir):
+    outlines = hotspots.cluster_outlines(parse_incident_lines(read_table(spark, odd_dir, "incident_lines")))
+    assert outlines.collect() and "Broadcast" not in outlines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_areas_are_written_as_one_well_formed_file(spark, odd_dir, out_dir):
     path = os.path.join(out_dir, "areas.kml")
     areas = jobs.assault_areas_kml_job(spark, odd_dir, path).collect()
