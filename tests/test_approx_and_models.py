@@ -113,6 +113,19 @@ def test_kmeans_centres_are_fixed_points(spark, sf001):
                 assert abs(mine.x.mean() - c.x.values[idx]) < 1e-3 and abs(mine.y.mean() - c.y.values[idx]) < 1e-3, off
 
 
+def test_packed_places_add_up_at_their_nearest_centre():
+    from lineworks.operators.spatial import _centre_sums, _packed_places
+
+    places = pd.DataFrame({"offense": ["A", "B", "A", "A", None], "x": [0.0, 7.0, 2.0, 9.0, 1.0], "y": [0.0, 7.0, 0.0, 0.0, 1.0], "n": [1, 5, 2, 3, 1]})
+    (packed,) = _packed_places([places])
+    assert list(packed["offense"]) == ["A", "B"]
+    centres = pd.DataFrame({"offense": ["A", "B"], "ids": [[0, 1, 2], [0]], "cx": [[1.0, 3.0, 10.0], [7.0]], "cy": [[0.0, 0.0, 0.0], [6.0]]})
+    centres[["ids", "cx", "cy"]] = centres[["ids", "cx", "cy"]].map(np.array)
+    (sums,) = _centre_sums([packed.merge(centres, "inner", "offense")])
+    # The place at 2 is as near to the first centre as to the second.
+    assert [tuple(r) for r in sums.itertuples(index=False)] == [("A", 0, 3, 4, 0, 3), ("A", 2, 3, 27, 0, 3), ("B", 0, 5, 35, 35, 5)]
+
+
 def test_forecast_beats_persistence_on_held_out_years(spark):
     import os
     from pathlib import Path
