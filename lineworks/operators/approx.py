@@ -43,8 +43,9 @@ def approx_top_words(
     groups = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)).alias("part")).agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")
     )
-    sketch = groups.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+    # Grouped by a constant, so that there is nothing to merge without any words.
+    sketch = groups.groupBy(F.lit(0).alias("all")).agg(
+        F.sum("n").alias("total"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {k})").alias("top"),
     )
     cut = support - (support - max_error) / 2.0
